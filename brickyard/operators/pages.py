@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from brickyard.functions import html as H
 from brickyard.functions.text import SITE_BASE, absolute_link, mime_subtype, srcset_first_url
 from brickyard.operators.keyed import latest_by_key
+from brickyard.runtime import ship_package
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,7 @@ def _cards_of(html: str | None, sel: CardSelectors):
 
 def page_cards(html: Column, sel: CardSelectors = LISTING_CARDS) -> Column:
     """Struct ``(has_container, cards)`` of a results page; NULL fields when the HTML is NULL."""
+    ship_package()
 
     @F.pandas_udf(_card_schema(sel))
     def extract(pages: pd.Series) -> pd.DataFrame:
@@ -177,6 +179,7 @@ def _sections_of(html: str | None, sel: DetailSelectors):
 
 def detail_sections(html: Column, sel: DetailSelectors = LISTING_DETAILS) -> Column:
     """Struct of the landmarks of a detail page (see ``DETAIL_SCHEMA``); all NULL when the HTML is NULL."""
+    ship_package()
 
     @F.pandas_udf(DETAIL_SCHEMA)
     def extract(pages: pd.Series) -> pd.DataFrame:

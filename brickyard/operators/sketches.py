@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.runtime import ship_package
+
 
 def _summarise(batches, column: str, k: int):
     counters: dict = {}
@@ -31,6 +33,7 @@ def _summarise(batches, column: str, k: int):
 
 def heavy_hitter_summary(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
     """``(key, estimate)`` per key kept by any partition summary, plus one row ``(NULL, N)`` with the row total."""
+    ship_package(df.sparkSession)
     summaries = df.select(column).mapInPandas(
         lambda it: _summarise(it, column, k), schema=f"key STRING, count BIGINT"
     )

@@ -42,3 +42,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when nothing set it yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/brickyard/rdd-checkpoints")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make ``brickyard`` importable by Python workers, once per Spark application.
+
+    Jobs that run Python on executors (HTML parsing, sketches, stateful
+    outcomes) call this; it zips the package into the shared folder and adds
+    it with ``addPyFile``. Installing the package on every executor makes it a
+    no-op in spirit, and adding the zip is harmless there.
+    """
+    import os
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/brickyard/pyfiles/{app}"
+    if "://" in target and not target.startswith("file:"):
+        local = tempfile.mkdtemp(prefix="brickyard-zip-")
+    else:
+        local = target.replace("file:", "")
+        os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "brickyard.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
