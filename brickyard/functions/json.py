@@ -11,7 +11,7 @@ booleans kept as their JSON text and a wrongly typed field alone set to NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reader options: reject single quotes; everything else is Spark's strict default.
@@ -35,3 +35,18 @@ def parse_object(text: Column, struct_ddl: str) -> tuple[Column, Column]:
 def to_json_bytes(*cols: Column | str) -> Column:
     """Serialise columns as one UTF-8 JSON object; NULL fields are left out."""
     return F.to_json(F.struct(*cols)).cast("binary")
+
+
+def with_parsed_object(df: DataFrame, text: Column, struct_ddl: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_is_object`` and ``_record`` (see :func:`parse_object`), parsing each row once.
+
+    The parse result leaves through a generator, which the optimizer does not
+    inline into later filters: a filter on the parsed fields (say, on a reject
+    reason) would otherwise be pushed below this step with the whole JSON parse
+    copied into its condition, parsing every row several times.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{struct_ddl}>>", STRICT_JSON)
+    staged = df.select(*keep, F.inline_outer(F.array(F.struct(wrapped.alias("_w")))))
+    first = F.get(F.col("_w"), 0)
+    is_object = F.coalesce((F.size("_w") == 1) & first.isNotNull(), F.lit(False))
+    return staged.select(*keep, is_object.alias("_is_object"), F.when(is_object, first).alias("_record"))

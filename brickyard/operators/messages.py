@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.functions.json import parse_object
+from brickyard.functions.json import with_parsed_object
 from brickyard.schemas import LISTING_DDL, LISTING_FIELDS
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -32,8 +32,7 @@ def decode_listings(envelopes: DataFrame, keep: list[str] | None = None, fields:
     """
     keep = keep if keep is not None else [*MESSAGE_ID, "timestamp"]
     fields = fields or LISTING_FIELDS
-    is_object, record = parse_object(F.col("value").cast("string"), LISTING_DDL)
-    parsed = envelopes.select(*keep, is_object.alias("_is_object"), record.alias("_record"))
+    parsed = with_parsed_object(envelopes, F.col("value").cast("string"), LISTING_DDL, keep)
     reason = (
         F.when(~F.col("_is_object"), F.lit(UNPARSEABLE))
         .when(F.col("_record.link").isNull() | (F.col("_record.link") == ""), F.lit(MISSING_LINK))

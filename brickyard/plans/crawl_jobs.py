@@ -13,7 +13,7 @@ from brickyard.sources.tables import read_table
 
 
 def crawls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "crawls")
+    return read_table(spark, sf_dir, "crawls", parallel=False)
 
 
 def search_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

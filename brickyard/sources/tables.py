@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brickyard.runtime import spread
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read one stored table; ``columns`` prunes the scan to what a job needs."""
+def read_table(
+    spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None, parallel: bool = True
+) -> DataFrame:
+    """Read one stored table; ``columns`` prunes the scan to what a job needs.
+
+    ``parallel`` spreads a scan that arrives in too few partitions over all
+    cores (see :func:`brickyard.runtime.spread`); small lookup tables skip it.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if parallel else df
 
 
 def stream_table(

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brickyard.runtime import spread
 from brickyard.schemas import ENVELOPE_SCHEMA
 
 
@@ -42,7 +43,7 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
             .option("startingOffsets", "earliest")
             .load()
         )
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(source.path)
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(source.path))
 
 
 def read_topic_stream(
