@@ -194,3 +194,10 @@ def untidy_page_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).dropDuplicates(["page_id", "url", "_digest"])
     items = parsed.select("page_id", F.posexplode("p.cards").alias("_pos", "c"))
     return items.select("page_id", (F.col("_pos") + 1).cast("int").alias("pos"), F.col("c.href").alias("href"), F.col("c.text").alias("text"))
+
+
+# Reference answer for snapshot_names over the crawls table, in DuckDB SQL.
+SNAPSHOT_NAMES_SQL = """
+SELECT crawl_id, strftime(started_at AT TIME ZONE 'UTC', '%d-%m-%Y_%H-%M-%S') AS snapshot_name
+FROM crawls
+"""

@@ -46,3 +46,14 @@ def model_usage_per_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("prompt_tokens").cast("bigint").alias("prompt_tokens"),
         F.sum("reply_tokens").cast("bigint").alias("reply_tokens"),
     )
+
+
+# Reference answer for model_call_daily_stats over the model_calls table, in DuckDB SQL.
+MODEL_CALL_DAILY_STATS_SQL = """
+SELECT CAST(called_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       coalesce(CAST(status AS VARCHAR), 'none') AS status,
+       count(*) AS calls,
+       count(DISTINCT (crawl_id, url, page_fetched_at)) AS requests
+FROM model_calls
+GROUP BY ALL
+"""
