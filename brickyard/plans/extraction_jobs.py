@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brickyard.functions import html as H
 from brickyard.functions.text import snapshot_name
 from brickyard.operators import pages as P
+from brickyard.operators.keyed import latest_by_key
 from brickyard.operators.listings import CARD_POSITION, merge_listing_records
 from brickyard.operators.model import REQUEST_KEY, parse_reply, request_outcomes
 from brickyard.plans.crawl_jobs import build_model_prompts, crawls, detail_pages, kept_cards
@@ -166,3 +167,62 @@ def model_extract_with(prompts: DataFrame, client_factory, max_attempts: int = 3
 def model_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Batch inference over every current details fragment, here answered by the deterministic stand-in model."""
     return model_extract_with(build_model_prompts(spark, sf_dir), StandInModel)
+
+
+def _holdout(url_col):
+    """One page in five, chosen by a hash of its URL, is held out to score the extractor."""
+    return F.pmod(F.xxhash64(url_col), F.lit(5)) == 0
+
+
+def attribute_extractor(spark: SparkSession, sf_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Learn which details label feeds each model attribute, then fill pages whose model call gave nothing.
+
+    Training pairs every labelled value of a page's details fragment with the
+    attributes of that page's parsed model reply; a label maps to the
+    attribute its value matches most often (at least ``min_share`` of its
+    occurrences). Accuracy is measured on held-out pages. Output: one row per
+    page with a details fragment but no parsed reply, the 11 predicted
+    attributes ('' when the page has no label for one), and the held-out accuracy.
+    """
+    sections = P.current_detail_sections(detail_pages(spark, sf_dir)).where(F.col("d.has_details"))
+    pairs = sections.select(
+        "crawl_id", "url", "fetched_at", F.explode("d.labelled").alias("p")
+    ).select("crawl_id", "url", "fetched_at", F.col("p.label").alias("label"), F.coalesce(F.col("p.value"), F.lit("")).alias("value"))
+    calls = read_table(spark, sf_dir, "model_calls", ["crawl_id", "url", "page_fetched_at", "attempt", "status", "body"])
+    ok = request_outcomes(calls).where(F.col("outcome") == "ok")
+    parsed, attrs = parse_reply(F.col("reply_text"))
+    replies = ok.select(
+        F.col("crawl_id").alias("_c"), F.col("url").alias("_u"), F.col("page_fetched_at").alias("_f"), parsed.alias("parsed"),
+        F.array(*[F.struct(F.lit(f).alias("attribute"), attrs[f].alias("answer")) for f in MODEL_FIELDS]).alias("answers"),
+    ).where("parsed")
+    ensure_checkpoint_dir(spark)
+    # Training, scoring and prediction all read these; each is computed once (pages are parsed once).
+    pairs, replies = pairs.checkpoint(), replies.checkpoint()
+    joined = pairs.join(replies, (pairs.crawl_id == replies._c) & (pairs.url == replies._u) & (pairs.fetched_at == replies._f))
+    train = joined.where(~_holdout(F.col("url")))
+    votes = train.select("label", "value", F.explode("answers").alias("a")).where(F.col("a.answer") == F.col("value"))
+    per_pair = votes.groupBy("label", F.col("a.attribute").alias("attribute")).agg(F.count(F.lit(1)).alias("hits"))
+    per_label = train.groupBy("label").agg(F.count(F.lit(1)).alias("seen"))
+    best = latest_by_key(per_pair, "label", ["hits", "attribute"], [])
+    mapping = best.join(per_label, "label").where(F.col("hits") >= F.col("seen") * min_share).select("label", "attribute")
+
+    def predict(rows: DataFrame) -> DataFrame:
+        mapped = rows.join(F.broadcast(mapping), "label").groupBy("crawl_id", "url", "fetched_at").agg(
+            F.map_from_entries(F.collect_list(F.struct("attribute", "value"))).alias("m")
+        )
+        return mapped.select("crawl_id", "url", "fetched_at", *[F.coalesce(F.col("m")[f], F.lit("")).alias(f) for f in MODEL_FIELDS])
+
+    test = joined.where(_holdout(F.col("url")))
+    scored = predict(test.select("crawl_id", "url", "fetched_at", "label", "value")).join(
+        test.select("crawl_id", "url", "fetched_at", "answers").dropDuplicates(["crawl_id", "url", "fetched_at"]),
+        ["crawl_id", "url", "fetched_at"],
+    )
+    def answer(field: str):
+        return F.coalesce(F.get(F.filter("answers", lambda a: a["attribute"] == F.lit(field)), 0)["answer"], F.lit(""))
+
+    right = sum((F.coalesce(F.col(f), F.lit("")) == answer(f)).cast("int") for f in MODEL_FIELDS)
+    accuracy = scored.agg((F.sum(right) / (F.count(F.lit(1)) * len(MODEL_FIELDS))).alias("acc")).first()["acc"]
+    unanswered = pairs.join(
+        replies, (pairs.crawl_id == replies._c) & (pairs.url == replies._u) & (pairs.fetched_at == replies._f), "left_anti"
+    )
+    return predict(unanswered).withColumn("holdout_accuracy", F.lit(accuracy).cast("double"))

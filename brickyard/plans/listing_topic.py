@@ -268,3 +268,26 @@ def latest_listing_prices(envelopes: DataFrame) -> DataFrame:
     """Decode, reject and keep per link the message with the greatest offset: link, price, offset."""
     versions = accepted_versions(envelopes, fields=["link", "pictures", "price"], keep=["offset"])
     return latest_by_key(versions, "link", ["offset"], ["price"]).select("link", "price", "offset")
+
+
+def price_drops(prices: DataFrame) -> DataFrame:
+    """Alerts where a link's valued price falls below its previous valued price, in version order.
+
+    ``prices`` holds ``link``, the message id, ``timestamp`` and ``value``.
+    """
+    distinct = prices.dropDuplicates(["link", *MESSAGE_ID])
+    seq = sequence_within_key(distinct, ["link"], MESSAGE_ORDER, hour_bucket(), previous=["value"])
+    drops = seq.where(F.col("has_prev") & (F.col("value") < F.col("prev_value")))
+    return drops.select(
+        "link", "partition", "offset", "timestamp", F.col("prev_value").alias("old_price"), F.col("value").alias("new_price")
+    )
+
+
+def valued_prices(envelopes: DataFrame) -> DataFrame:
+    """Accepted messages whose price carries a value: link, message id, timestamp, value."""
+    from brickyard.functions.text import price_value
+
+    versions = accepted_versions(envelopes, fields=["link", "pictures", "price"])
+    return versions.select("link", *MESSAGE_ID, "timestamp", price_value(F.col("price")).alias("value")).where(
+        F.col("value").isNotNull()
+    )

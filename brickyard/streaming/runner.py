@@ -60,3 +60,29 @@ class VersionedKeyedTable:
 
     def read(self) -> DataFrame:
         return read_latest(self.spark, self.base, self.schema)
+
+
+def recompute_touched(
+    spark: SparkSession,
+    work: str,
+    batch_rows: DataFrame,
+    batch_id: int,
+    keys: list[str],
+    compute: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Keep an exact result under late data by recomputing only the keys a micro-batch touches.
+
+    ``batch_rows`` are appended to an input log (one folder per batch, so a
+    retry rewrites the same folder). Result version ``batch_id + 1`` is the
+    previous version without the touched keys, plus ``compute`` over the whole
+    log of those keys. Untouched keys are copied, never recomputed.
+    """
+    batch_rows.write.mode("overwrite").parquet(f"{work}/log/batch={batch_id:012d}")
+    log = spark.read.parquet(f"{work}/log").drop("batch")
+    touched = batch_rows.select(*keys).distinct()
+    fresh = compute(log.join(touched, keys, "left_semi"))
+    prev = previous_version(spark, f"{work}/result", batch_id + 1)
+    if prev is not None:
+        kept = spark.read.parquet(version_path(f"{work}/result", prev)).join(touched, keys, "left_anti")
+        fresh = kept.unionByName(fresh)
+    write_version(fresh, f"{work}/result", batch_id + 1)
