@@ -224,9 +224,16 @@ def latest_detail_pages(details: DataFrame) -> DataFrame:
 
 
 def current_detail_sections(details: DataFrame, sel: DetailSelectors = LISTING_DETAILS) -> DataFrame:
-    """Landmarks of the current page of every (crawl_id, url): ``crawl_id, url, fetched_at, d``."""
-    latest = latest_by_key(details.select("crawl_id", "url", "fetched_at", "html"), ["crawl_id", "url"], ["fetched_at", "html"], [])
-    return latest.select("crawl_id", "url", "fetched_at", detail_sections(F.col("html"), sel).alias("d"))
+    """Landmarks of the current page of every (crawl_id, url): ``crawl_id, url, fetched_at, d``.
+
+    Pages are parsed where they are read, spread over every task of the scan;
+    the pick of the current page then shuffles the parsed struct with the HTML
+    it needs for ties, rather than parsing after the shuffle, where small
+    partitions are merged and the parse would run in few tasks.
+    """
+    parsed = details.select("crawl_id", "url", "fetched_at", "html", detail_sections(F.col("html"), sel).alias("d"))
+    latest = latest_by_key(parsed, ["crawl_id", "url"], ["fetched_at", "html"], ["d"])
+    return latest.select("crawl_id", "url", "fetched_at", "d")
 
 
 def parsed_search_pages(pages: DataFrame, sel: CardSelectors = LISTING_CARDS) -> DataFrame:

@@ -154,7 +154,9 @@ def model_extract_with(prompts: DataFrame, client_factory, max_attempts: int = 3
                 }
             )
 
-    replies = bodies.mapInPandas(call, "request_id STRING, status INT, reply_body STRING, attempts INT").checkpoint()
+    # The partition count bounds how many clients call the model at once.
+    calls = bodies.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
+    replies = calls.mapInPandas(call, "request_id STRING, status INT, reply_body STRING, attempts INT").checkpoint()
     from brickyard.operators.model import reply_envelope, reply_text
 
     text = F.when(F.col("status") == 200, reply_text(reply_envelope(F.col("reply_body"))))
