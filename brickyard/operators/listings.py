@@ -3,8 +3,8 @@
 Default rules keep good data: only the 11 requested model keys overlay the
 card (the model's ``address`` wins even when empty), a failed model call
 leaves the attributes absent but keeps the floor plan, and a card whose page
-lacks a landmark is rejected alone. ``compat=True`` reproduces the original
-crawler: every model key overlays the record (``link`` included), a failed
+lacks a landmark is rejected alone. ``compat=True`` keeps the legacy crawl
+rules: every model key overlays the record (``link`` included), a failed
 call loses the floor plan, and a failing card abandons the rest of its page.
 """
 

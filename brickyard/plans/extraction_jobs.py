@@ -78,7 +78,7 @@ def extract_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extract_listings_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The crawl job with the original crawler's rules; returns the saved snapshot records."""
+    """The crawl job with the legacy crawl rules; returns the saved snapshot records."""
     return publish_crawl(spark, sf_dir, compat=True, name="extract_listings_compat")
 
 
