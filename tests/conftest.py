@@ -27,6 +27,7 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf_dir(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_dir(data_dir, request):
+    """The regular tables and a small copy with nulls, repeated rows and repeated keys."""
+    return f"{data_dir}/{request.param}"
