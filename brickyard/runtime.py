@@ -18,10 +18,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables of this session."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = _context_call(spark, lambda sc: sc.getCheckpointDir())
     if path:
         return path.rstrip("/")
-    master = spark.sparkContext.master
+    master = _context_call(spark, lambda sc: sc.master) or spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach "
@@ -29,10 +29,18 @@ def shared_dir(spark: SparkSession) -> str:
         )
     path = tempfile.mkdtemp(prefix="brickyard-")
     spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    _context_call(spark, lambda sc: sc.setCheckpointDir(path))
     return path
 
 
+def _context_call(spark: SparkSession, fn):
+    """Call ``fn(sparkContext)``; None on sessions without a local SparkContext (Spark Connect)."""
+    try:
+        return fn(spark.sparkContext)
+    except Exception:
+        return None
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job called ``name``."""
     return f"{shared_dir(spark)}/brickyard/{name}/{uuid.uuid4().hex}"
@@ -40,8 +48,9 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when nothing set it yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/brickyard/rdd-checkpoints")
+    if _context_call(spark, lambda sc: sc.getCheckpointDir()) is None:
+        target = f"{shared_dir(spark)}/brickyard/rdd-checkpoints"
+        _context_call(spark, lambda sc: sc.setCheckpointDir(target))
 
 
 _shipped: set[str] = set()
@@ -61,8 +70,8 @@ def ship_package(spark: SparkSession | None = None) -> None:
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
-    app = spark.sparkContext.applicationId
-    if app in _shipped:
+    app = _context_call(spark, lambda sc: sc.applicationId)
+    if app is None or app in _shipped:
         return
     package = os.path.dirname(os.path.abspath(__file__))
     target = f"{shared_dir(spark)}/brickyard/pyfiles/{app}"
@@ -89,7 +98,11 @@ def spread(df: DataFrame) -> DataFrame:
     JSON decoding and HTML parsing after it would then run on one core. Large
     inputs split into many partitions already and pass through untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
