@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.operators.keyed import latest_by_key
-from brickyard.sinks.table import previous_version, read_latest, version_path, write_version
+from brickyard.sinks.table import committed_versions, previous_version, read_latest, version_path, write_version
 
 
 def run_stream(
@@ -39,27 +39,54 @@ def run_stream(
 
 
 class VersionedKeyedTable:
-    """A keyed table kept as whole versions under ``base``: the latest row per key wins by ``order``."""
+    """A keyed table kept as append-only deltas plus periodic compactions; the latest row per key wins by ``order``.
+
+    Batch ``b`` writes only its own latest rows per key, as delta ``b + 1``:
+    the cost of a micro-batch follows the batch, not the table. Every
+    ``compact_every`` batches the current state is written once as a
+    snapshot. Reading takes the newest snapshot plus the deltas after it and
+    keeps the latest row per key, combined map-side. Every folder is written
+    once under a fixed name, so retries rewrite identical files, replays add
+    rows that lose or tie, and nothing being read is ever overwritten.
+    """
 
-    def __init__(self, spark: SparkSession, base: str, key: list[str], order: list[str], values: list[str], schema: str):
+    def __init__(
+        self, spark: SparkSession, base: str, key: list[str], order: list[str], values: list[str], schema: str,
+        compact_every: int = 20,
+    ):
         self.spark, self.base, self.key, self.order, self.values, self.schema = spark, base, key, order, values, schema
+        self.compact_every = compact_every
+
+    def _columns(self, df: DataFrame) -> DataFrame:
+        return df.select(*self.key, *self.values, *self.order)
 
     def initialise(self, rows: DataFrame) -> None:
-        """Version 0: the table as it stood before the stream (rows carry NULL order, ranking below any update)."""
-        write_version(rows.select(*self.key, *self.values, *self.order), self.base, 0)
+        """Delta 0: the table as it stood before the stream (rows carry NULL order, ranking below any update)."""
+        self._columns(rows).write.mode("overwrite").parquet(f"{self.base}/deltas/d={0:012d}")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        prev = previous_version(self.spark, self.base, version)
-        current = (
-            self.spark.read.parquet(version_path(self.base, prev)) if prev is not None else self.spark.createDataFrame([], self.schema)
-        )
-        both = current.unionByName(rows.select(*self.key, *self.values, *self.order))
-        merged = latest_by_key(both, self.key, self.order, self.values)
-        write_version(merged.select(*self.key, *self.values, *self.order), self.base, version)
+        n = batch_id + 1
+        reduced = latest_by_key(self._columns(rows), self.key, self.order, self.values)
+        self._columns(reduced).write.mode("overwrite").parquet(f"{self.base}/deltas/d={n:012d}")
+        if n % self.compact_every == 0:
+            self._columns(self._state(upto=n)).write.mode("overwrite").parquet(f"{self.base}/snapshots/s={n:012d}")
+
+    def _state(self, upto: int | None = None) -> DataFrame:
+        snaps = [s for s in committed_versions(self.spark, f"{self.base}/snapshots", "s=") if upto is None or s <= upto]
+        since = snaps[-1] if snaps else -1
+        deltas = [
+            d for d in committed_versions(self.spark, f"{self.base}/deltas", "d=") if d > since and (upto is None or d <= upto)
+        ]
+        paths = [f"{self.base}/deltas/d={d:012d}" for d in deltas]
+        if snaps:
+            paths.append(f"{self.base}/snapshots/s={since:012d}")
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return latest_by_key(rows, self.key, self.order, self.values)
 
     def read(self) -> DataFrame:
-        return read_latest(self.spark, self.base, self.schema)
+        return self._columns(self._state())
 
 
 def recompute_touched(
