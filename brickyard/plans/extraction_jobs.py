@@ -18,6 +18,7 @@ from brickyard.plans.crawl_jobs import build_model_prompts, crawls, detail_pages
 from brickyard.plans.listing_topic import LISTING_TOPIC
 from brickyard.runtime import ensure_checkpoint_dir, run_dir, ship_package
 from brickyard.schemas import DETAIL_LABELS, LISTING_DDL, LISTING_FIELDS, MODEL_FIELDS
+from brickyard.sinks.snapshot import read_snapshots, write_snapshots
 from brickyard.sinks.topic import encode_messages, write_topic
 from brickyard.sources.tables import read_table
 from brickyard.sources.topic import TopicSource
@@ -64,12 +65,10 @@ def publish_crawl(spark: SparkSession, sf_dir: str, compat: bool, name: str) ->
     records = records.checkpoint()
     sent = records.where("published")
     write_topic(encode_messages(sent, LISTING_FIELDS), TopicSource(LISTING_TOPIC, path=f"{work}/topic"))
-    named = records.join(crawls(spark, sf_dir).select("crawl_id", snapshot_name(F.col("started_at")).alias("snapshot")), "crawl_id")
-    named.select("snapshot", *CARD_POSITION, "published", *LISTING_FIELDS).write.mode("overwrite").partitionBy("snapshot").json(
-        f"{work}/snapshots"
-    )
+    named = records.join(crawls(spark, sf_dir).select("crawl_id", "started_at"), "crawl_id")
+    write_snapshots(named, f"{work}/snapshots", snapshot_name(F.col("started_at")), [*CARD_POSITION, "published", *LISTING_FIELDS])
     schema = f"{', '.join(f'{c} BIGINT' if c == 'crawl_id' else f'{c} INT' for c in CARD_POSITION)}, published BOOLEAN, {LISTING_DDL}, snapshot STRING"
-    return spark.read.schema(schema).json(f"{work}/snapshots")
+    return read_snapshots(spark, f"{work}/snapshots", schema)
 
 
 def extract_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
