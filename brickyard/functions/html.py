@@ -14,7 +14,6 @@ per-row helper, not a general document model.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.

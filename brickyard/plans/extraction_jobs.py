@@ -13,7 +13,7 @@ from brickyard.functions.text import snapshot_name
 from brickyard.operators import pages as P
 from brickyard.operators.keyed import latest_by_key
 from brickyard.operators.listings import CARD_POSITION, merge_listing_records
-from brickyard.operators.model import REQUEST_KEY, parse_reply, request_outcomes
+from brickyard.operators.model import parse_reply, request_outcomes
 from brickyard.plans.crawl_jobs import build_model_prompts, crawls, detail_pages, kept_cards
 from brickyard.plans.listing_topic import LISTING_TOPIC
 from brickyard.runtime import ensure_checkpoint_dir, run_dir, ship_package

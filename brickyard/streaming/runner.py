@@ -12,10 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brickyard.operators.keyed import latest_by_key
-from brickyard.sinks.table import committed_versions, previous_version, read_latest, version_path, write_version
+from brickyard.sinks.table import committed_versions, previous_version, version_path, write_version
 
 
 def run_stream(

@@ -1,5 +1,4 @@
 import pandas as pd
-from pyspark.sql import functions as F
 
 from brickyard.plans import crawl_jobs as C
 
