@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from brickyard.functions import html as H
 from brickyard.functions.text import SITE_BASE, absolute_link, mime_subtype, srcset_first_url
 from brickyard.operators.keyed import latest_by_key
-from brickyard.runtime import ship_package
+from brickyard.runtime import ensure_checkpoint_dir, ship_package
 
 
 @dataclass(frozen=True)
@@ -223,17 +223,38 @@ def latest_detail_pages(details: DataFrame) -> DataFrame:
     return latest.join(counts, ["crawl_id", "url"]).select("crawl_id", "url", "fetched_at", "html", "fetches")
 
 
+def pick_current_pages(parsed: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
+    """The current row per ``keys``: greatest ``fetched_at``, ties to the greater ``html`` (NULL lowest).
+
+    Only ``payload`` (say, parsed landmarks) leaves with the winner. The pick
+    shuffles a narrow projection (time, a 128-bit digest of the HTML, the
+    payload); whole pages cross the network only for keys where two distinct
+    pages share the latest time, which a plain max over (time, html) would do
+    for every page.
+    """
+    ensure_checkpoint_dir(parsed.sparkSession)
+    # Written once: the branches below all read it, so the pages are parsed once.
+    narrow = parsed.select(*keys, "fetched_at", F.md5("html").alias("_h"), *payload).checkpoint()
+    newest = narrow.groupBy(*keys).agg(F.max("fetched_at").alias("_mf"))
+    at_max = narrow.join(newest, keys).where(F.col("fetched_at") == F.col("_mf")).drop("_mf")
+    summary = at_max.groupBy(*keys).agg(F.count_distinct("_h").alias("_nd"), F.max("_h").alias("_only"))
+    unique = summary.where(F.col("_nd") <= 1).select(*keys, F.col("_only").alias("_win"))
+    tied_keys = summary.where(F.col("_nd") >= 2).select(*keys)
+    tied = parsed.select(*keys, "fetched_at", "html").join(tied_keys, keys, "left_semi")
+    resolved = latest_by_key(tied, keys, ["fetched_at", "html"], []).select(*keys, F.md5("html").alias("_win"))
+    winners = unique.unionByName(resolved)
+    picked = at_max.join(winners, keys).where(F.col("_h").eqNullSafe(F.col("_win")))
+    return picked.dropDuplicates(keys).select(*keys, "fetched_at", *payload)
+
+
 def current_detail_sections(details: DataFrame, sel: DetailSelectors = LISTING_DETAILS) -> DataFrame:
     """Landmarks of the current page of every (crawl_id, url): ``crawl_id, url, fetched_at, d``.
 
-    Pages are parsed where they are read, spread over every task of the scan;
-    the pick of the current page then shuffles the parsed struct with the HTML
-    it needs for ties, rather than parsing after the shuffle, where small
-    partitions are merged and the parse would run in few tasks.
+    Pages are parsed where they are read, spread over every task of the
+    scan, and only the parsed struct travels to the pick of the current page.
     """
     parsed = details.select("crawl_id", "url", "fetched_at", "html", detail_sections(F.col("html"), sel).alias("d"))
-    latest = latest_by_key(parsed, ["crawl_id", "url"], ["fetched_at", "html"], ["d"])
-    return latest.select("crawl_id", "url", "fetched_at", "d")
+    return pick_current_pages(parsed, ["crawl_id", "url"], ["d"])
 
 
 def parsed_search_pages(pages: DataFrame, sel: CardSelectors = LISTING_CARDS) -> DataFrame:

@@ -76,3 +76,31 @@ def test_gallery_and_floor_plan_rules(spark):
     assert got[2].plan is None and got[2].plan_error is True
     assert got[3].has_details is False
     assert got[4].has_details is None
+
+
+def test_current_page_pick_breaks_ties_on_html(spark):
+    from datetime import datetime
+
+    t1, t2 = datetime(2024, 7, 1, 10), datetime(2024, 7, 1, 11)
+    rows = [
+        (1, "u", t1, "<z>"),
+        (1, "u", t2, "<a>"),
+        (1, "u", t2, "<b>"),
+        (1, "u", t2, None),
+        (1, "u", t2, "<b>"),
+        (1, "v", t2, None),
+        (1, "v", t1, "<q>"),
+        (2, "u", t1, "<c>"),
+        (2, "u", t1, "<c>"),
+        (2, "w", t1, None),
+        (2, "w", t1, "<d>"),
+    ]
+    df = spark.createDataFrame(rows, "crawl_id BIGINT, url STRING, fetched_at TIMESTAMP, html STRING")
+    picked = P.pick_current_pages(df.withColumn("d", F.col("html")), ["crawl_id", "url"], ["d"])
+    got = {(r.crawl_id, r.url): (r.fetched_at, r.d) for r in picked.collect()}
+    assert got == {
+        (1, "u"): (t2, "<b>"),
+        (1, "v"): (t2, None),
+        (2, "u"): (t1, "<c>"),
+        (2, "w"): (t1, "<d>"),
+    }
