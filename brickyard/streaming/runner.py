@@ -10,6 +10,7 @@ checkpoint, and no batch overwrites the version it reads.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,30 @@ from brickyard.operators.keyed import latest_by_key
 from brickyard.sinks.table import committed_versions, previous_version, version_path, write_version
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` (default: the cluster's cores).
+
+    A stateful stream fixes its number of state partitions when it first
+    starts; the session default (often 200) would make every micro-batch
+    visit that many state stores. The previous setting is restored afterwards.
+    """
+    if n is None:
+        try:
+            n = spark.sparkContext.defaultParallelism
+        except Exception:
+            n = None
+    if not n:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def run_stream(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -28,11 +53,12 @@ def run_stream(
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
-    if deadline_seconds is None:
-        query.awaitTermination()
-    elif not query.awaitTermination(deadline_seconds):
-        query.stop()
+    with state_partitions(stream.sparkSession):
+        query = writer.start()
+        if deadline_seconds is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(deadline_seconds):
+            query.stop()
     if query.exception():
         raise query.exception()
 
