@@ -19,9 +19,12 @@ CHECKPOINT_EVERY = 3
 
 def connected_components(edges: DataFrame, item: str = "item", value: str = "value") -> DataFrame:
     """``(item, component)`` for every item with an edge; ``component`` is the least item of its component."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(item).alias("item"), F.col(value).alias("value")).distinct().cache()
-    labels = e.select("item").distinct().withColumn("label", F.col("item"))
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Edges and labels share one partitioning by item, so each round's item joins need no shuffle.
+    parts = spark.sparkContext.defaultParallelism
+    e = edges.select(F.col(item).alias("item"), F.col(value).alias("value")).distinct().repartition(parts, "item").cache()
+    labels = e.select("item").distinct().withColumn("label", F.col("item")).repartition(parts, "item")
     rounds = 0
     while True:
         rounds += 1
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame, item: str = "item", value: str = "val
         pulled = e.join(by_value, "value").groupBy("item").agg(F.min("vlabel").alias("pulled"))
         new = labels.join(pulled, "item", "left").select(
             "item", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"), F.col("label").alias("old")
-        )
+        ).repartition(parts, "item")
         new = new.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else new.cache()
         moved = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("item", "label")
