@@ -291,3 +291,31 @@ def valued_prices(envelopes: DataFrame) -> DataFrame:
     return versions.select("link", *MESSAGE_ID, "timestamp", price_value(F.col("price")).alias("value")).where(
         F.col("value").isNotNull()
     )
+
+
+def days_on_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each listing has been on the market and whether its asking price came down.
+
+    Per link over accepted messages: first and last message time, the days
+    between them, the price of the first and of the latest message, and
+    ``reduced`` when both carry a value and the latest is lower. Both ends come
+    from one aggregation combined map-side (min and max over structs led by
+    the version order), so a heavily republished link costs one row per task.
+    """
+    from brickyard.functions.text import price_value
+
+    versions = accepted_versions(listing_topic(spark, sf_dir), fields=["link", "pictures", "price"], keep=MESSAGE_ORDER)
+    ends = versions.groupBy("link").agg(
+        F.min(F.struct(*MESSAGE_ORDER, "price")).alias("_first"), F.max(F.struct(*MESSAGE_ORDER, "price")).alias("_last")
+    )
+    first_value, last_value = price_value(F.col("_first.price")), price_value(F.col("_last.price"))
+    days = (F.unix_micros("_last.timestamp") - F.unix_micros("_first.timestamp")) / F.lit(86_400_000_000.0)
+    return ends.select(
+        "link",
+        F.col("_first.timestamp").alias("first_seen"),
+        F.col("_last.timestamp").alias("last_seen"),
+        days.alias("days_listed"),
+        F.col("_first.price").alias("first_price"),
+        F.col("_last.price").alias("current_price"),
+        F.coalesce(last_value < first_value, F.lit(False)).alias("reduced"),
+    )

@@ -133,3 +133,21 @@ def test_completeness_counts_sum_to_listings(spark, sf_dir, msgs):
         missing = int(col.isna().sum())
         empty = 0 if f == "pictures" else int((col == "").sum())
         assert got[f] == (len(cur) - missing - empty, empty, missing)
+
+
+def test_days_on_market(spark, sf_dir, msgs):
+    import re
+
+    price = re.compile(r"^£([0-9]{1,3}(,[0-9]{3})*|[0-9]+)$")
+    value = lambda p: int(p[1:].replace(",", "")) if p is not None and price.match(p) else None
+    want = {}
+    for link, g in brute.accepted(msgs).groupby("link"):
+        first, last = g.iloc[0], g.iloc[-1]
+        a, b = value(first.price), value(last.price)
+        days = (last.timestamp - first.timestamp).total_seconds() / 86400
+        want[link] = (round(days, 6), first.price, last.price, a is not None and b is not None and b < a)
+    got = {
+        r.link: (round(r.days_listed, 6), r.first_price, r.current_price, r.reduced)
+        for r in topic.days_on_market(spark, sf_dir).collect()
+    }
+    assert got == want
