@@ -201,3 +201,24 @@ SNAPSHOT_NAMES_SQL = """
 SELECT crawl_id, strftime(started_at AT TIME ZONE 'UTC', '%d-%m-%Y_%H-%M-%S') AS snapshot_name
 FROM crawls
 """
+
+
+# Reference answer for search_page_urls over the crawls table, in DuckDB SQL.
+SEARCH_PAGE_URLS_SQL = """
+SELECT crawl_id, CAST(page_num AS INTEGER) AS page_num,
+       'https://www.homes.example/for-sale/property/' || slug || '/?q=' || url_encode(location)
+       || '&results_sort=' || sort_order || '&search_source=home&pn=' || CAST(page_num AS VARCHAR) AS url
+FROM crawls, range(1, max_pages + 1) AS pages(page_num)
+WHERE max_pages >= 1
+"""
+
+# Reference answer for latest_detail_pages over the detail_pages table, in DuckDB SQL.
+LATEST_DETAIL_PAGES_SQL = """
+WITH ranked AS (
+  SELECT crawl_id, url, fetched_at, html,
+         row_number() OVER (PARTITION BY crawl_id, url ORDER BY fetched_at DESC, html DESC NULLS LAST) AS rn,
+         count(DISTINCT (fetched_at, html)) OVER (PARTITION BY crawl_id, url) AS fetches
+  FROM detail_pages
+)
+SELECT crawl_id, url, fetched_at, html, fetches FROM ranked WHERE rn = 1
+"""
