@@ -13,7 +13,7 @@ from brickyard.functions.text import snapshot_name
 from brickyard.operators import pages as P
 from brickyard.operators.keyed import latest_by_key
 from brickyard.operators.listings import CARD_POSITION, merge_listing_records
-from brickyard.operators.model import parse_reply, request_outcomes
+from brickyard.operators.model import parse_reply, reply_envelope, reply_text, request_outcomes
 from brickyard.plans.crawl_jobs import build_model_prompts, crawls, detail_pages, kept_cards
 from brickyard.plans.listing_topic import LISTING_TOPIC
 from brickyard.runtime import ensure_checkpoint_dir, run_dir, ship_package
@@ -156,8 +156,6 @@ def model_extract_with(prompts: DataFrame, client_factory, max_attempts: int = 3
     # The partition count bounds how many clients call the model at once.
     calls = bodies.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
     replies = calls.mapInPandas(call, "request_id STRING, status INT, reply_body STRING, attempts INT").checkpoint()
-    from brickyard.operators.model import reply_envelope, reply_text
-
     text = F.when(F.col("status") == 200, reply_text(reply_envelope(F.col("reply_body"))))
     parsed, attrs = parse_reply(text)
     answered = replies.select("request_id", "status", "attempts", parsed.alias("parsed"), *[attrs[f].alias(f) for f in MODEL_FIELDS])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.json import parse_object
-from brickyard.functions.text import utc_day
+from brickyard.functions.text import price_value, utc_day
 from brickyard.operators.keyed import latest_by_key
 from brickyard.operators.messages import (
     MESSAGE_ID,
@@ -285,8 +285,6 @@ def price_drops(prices: DataFrame) -> DataFrame:
 
 def valued_prices(envelopes: DataFrame) -> DataFrame:
     """Accepted messages whose price carries a value: link, message id, timestamp, value."""
-    from brickyard.functions.text import price_value
-
     versions = accepted_versions(envelopes, fields=["link", "pictures", "price"])
     return versions.select("link", *MESSAGE_ID, "timestamp", price_value(F.col("price")).alias("value")).where(
         F.col("value").isNotNull()
@@ -302,8 +300,6 @@ def days_on_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     from one aggregation combined map-side (min and max over structs led by
     the version order), so a heavily republished link costs one row per task.
     """
-    from brickyard.functions.text import price_value
-
     versions = accepted_versions(listing_topic(spark, sf_dir), fields=["link", "pictures", "price"], keep=MESSAGE_ORDER)
     ends = versions.groupBy("link").agg(
         F.min(F.struct(*MESSAGE_ORDER, "price")).alias("_first"), F.max(F.struct(*MESSAGE_ORDER, "price")).alias("_last")
