@@ -27,7 +27,11 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+# Table folders under TEST_DATA_DIR to run against; "odd" is a small copy with nulls,
+# repeated rows and repeated keys. TEST_SCALES=sf0.01,odd,sf0.1 adds the larger tables.
+SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def sf_dir(data_dir, request):
-    """The regular tables and a small copy with nulls, repeated rows and repeated keys."""
     return f"{data_dir}/{request.param}"
