@@ -41,3 +41,17 @@ def test_topic_and_profile_jobs_stay_in_the_jvm(spark, data_dir):
         profile_jobs.latest_profile_per_username(spark, sf),
     ):
         assert python_nodes(df) == []
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scans_are_pruned_and_filters_pushed(spark, data_dir):
+    sf = f"{data_dir}/sf0.01"
+    plan = executed_plan(listing_topic.listings_as_of(spark, sf))
+    assert "PushedFilters: [IsNotNull(timestamp), LessThan(timestamp," in plan
+    assert "ReadSchema: struct<value:binary,partition:int,offset:bigint,timestamp:timestamp>" in plan
+    # One JSON parse per message: the reject filter must not carry its own copy of from_json.
+    current = executed_plan(listing_topic.current_listings(spark, sf))
+    assert current.count("from_json") == 1
