@@ -151,3 +151,27 @@ def test_days_on_market(spark, sf_dir, msgs):
         for r in topic.days_on_market(spark, sf_dir).collect()
     }
     assert got == want
+
+
+def utc_date(ts):
+    return pd.Timestamp(ts).tz_convert("UTC").date() if pd.Timestamp(ts).tzinfo else pd.Timestamp(ts).date()
+
+
+def test_daily_counts(spark, sf_dir, msgs):
+    from brickyard.plans import listing_stats
+
+    acc = brute.accepted(msgs).assign(day=lambda d: d.timestamp.map(utc_date))
+    exact = acc.groupby("day").link.nunique()
+    approx = {r.day: r.approx_links for r in listing_stats.approx_distinct_links_per_day(spark, sf_dir).collect()}
+    assert set(approx) == set(exact.index)
+    for day, n in exact.items():
+        assert abs(approx[day] - n) <= 0.05 * n
+
+    first = acc.groupby("link").timestamp.min().map(utc_date).value_counts()
+    got = {r.day: r.new_links for r in topic.new_listings_per_day(spark, sf_dir).collect()}
+    assert got == first.to_dict()
+
+    rej = msgs[msgs.reason.notna()].assign(day=lambda d: d.timestamp.map(utc_date))
+    want = rej.groupby(["day", "reason"]).size().to_dict()
+    got = {(r.day, r.reason): r.messages for r in topic.reject_reason_counts(spark, sf_dir).collect()}
+    assert got == want
