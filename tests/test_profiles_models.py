@@ -105,3 +105,68 @@ def test_parse_model_replies_strict(spark):
     parsed, attrs = parse_reply(F.col("t"))
     got = [(r.p, r.price, r.bedrooms) for r in df.select(parsed.alias("p"), attrs.price.alias("price"), attrs.bedrooms.alias("bedrooms")).collect()]
     assert got == [(r[1], r[2], r[3]) for r in replies]
+
+
+def usable_profiles(sf_dir):
+    raw = pd.read_parquet(f"{sf_dir}/profile_responses.parquet")
+    rows = []
+    for r in raw.itertuples():
+        reason, flat = profile_reason(r.status, r.body)
+        if reason is None:
+            res = json.loads(r.body)["results"][0]
+            rows.append((r.response_id, r.fetched_at, flat[3], res["location"]["country"], res["gender"]))
+    return pd.DataFrame(rows, columns=["response_id", "fetched_at", "username", "country", "gender"])
+
+
+def test_latest_profile_and_counts(spark, sf_dir):
+    used = usable_profiles(sf_dir)
+    latest = used.sort_values(["fetched_at", "response_id"]).groupby("username").tail(1)
+    want = dict(zip(latest.username, latest.response_id))
+    got = {r.username: r.response_id for r in profile_jobs.latest_profile_per_username(spark, sf_dir).collect()}
+    assert got == want
+    counts = used.groupby(["country", "gender"]).size().to_dict()
+    got = {(r.country, r.gender): r.profiles for r in profile_jobs.profile_counts_by_country(spark, sf_dir).collect()}
+    assert got == counts
+
+
+def reply_fields(text):
+    """Python's reading of a reply: fence removed, then exactly one JSON object."""
+    keys = ["price", "address", "bedrooms", "bathrooms", "receptions", "epc_rating", "tenure",
+            "time_remaining_on_lease", "service_charge", "council_tax_band", "ground_rent"]
+    if text is None:
+        return False, (None,) * len(keys)
+    try:
+        obj = json.loads(text.replace("```json\n", "").replace("\n```", ""))
+    except ValueError:
+        return False, (None,) * len(keys)
+    if not isinstance(obj, dict):
+        return False, (None,) * len(keys)
+    return True, tuple(text_of(obj.get(k)) for k in keys)
+
+
+def text_of(x):
+    return x if x is None or isinstance(x, str) else json.dumps(x)
+
+
+def test_parse_replies_and_usage(spark, sf_dir):
+    outcomes = {(r.crawl_id, r.url, r.page_fetched_at): r for r in model_jobs.model_call_outcomes(spark, sf_dir).collect()}
+    got = {(r.crawl_id, r.url, r.page_fetched_at): r for r in model_jobs.parse_model_replies(spark, sf_dir).collect()}
+    assert set(got) == {k for k, r in outcomes.items() if r.outcome == "ok"}
+    for k, r in got.items():
+        parsed, fields = reply_fields(outcomes[k].reply_text)
+        assert r.parsed == parsed
+        assert tuple(r[4:]) == fields
+    raw = pd.read_parquet(f"{sf_dir}/model_calls.parquet")
+    for r in model_jobs.model_usage_per_crawl(spark, sf_dir).collect():
+        calls = raw[raw.crawl_id == r.crawl_id]
+        ok = calls[calls.status == 200]
+        prompt = reply = 0
+        for b in ok.body:
+            try:
+                meta = json.loads(b).get("usageMetadata") or {}
+            except (TypeError, ValueError):
+                meta = {}
+            prompt += int(meta.get("promptTokenCount") or 0)
+            reply += int(meta.get("candidatesTokenCount") or 0)
+        assert (r.attempts, r.prompt_tokens, r.reply_tokens) == (len(calls), prompt, reply)
+        assert r.requests == calls.groupby(["url", "page_fetched_at"]).ngroups
