@@ -113,6 +113,19 @@ class VersionedKeyedTable:
     def read(self) -> DataFrame:
         return self._columns(self._state())
 
+    def publish(self, table: str, columns: list[str], upto: int) -> str:
+        """Point the catalog table ``table`` at a compacted snapshot of the state after batch ``upto``.
+
+        The snapshot is written once under a fixed name; moving the table's
+        location is a single catalog update, so readers of the table switch
+        from one complete snapshot to the next.
+        """
+        path = f"{self.base}/published/p={upto:012d}"
+        self._state(upto=upto).select(*columns).write.mode("overwrite").parquet(path)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        self.spark.sql(f"REFRESH TABLE {table}")
+        return path
+
 
 def recompute_touched(
     spark: SparkSession,
