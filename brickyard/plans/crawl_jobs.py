@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.functions.text import SITE_BASE, snapshot_name
@@ -115,15 +115,16 @@ def build_model_prompts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return s.select("crawl_id", "url", fragment.alias("fragment"), request_body(fragment).alias("request_body"))
 
 
-def stand_in_attributes(labelled):
-    return [P.labelled_value(labelled, label).alias(field) for label, field in DETAIL_LABELS.items()]
+def stand_in_attributes(labelled: Column) -> dict[str, Column]:
+    """The 11 attributes read from a fragment's label/value pairs: '' for a missing label."""
+    return {field: P.labelled_value(labelled, label) for label, field in DETAIL_LABELS.items()}
 
 
 def stand_in_model_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deterministic stand-in for the model: the labelled values read straight from each details fragment."""
     s = current_sections(spark, sf_dir).where(F.col("d.has_details"))
-    cols = stand_in_attributes(F.col("d.labelled"))
-    return s.select("crawl_id", "url", *cols).select("crawl_id", "url", *MODEL_FIELDS)
+    attrs = stand_in_attributes(F.col("d.labelled"))
+    return s.select("crawl_id", "url", *[attrs[f].alias(f) for f in MODEL_FIELDS])
 
 
 def card_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
