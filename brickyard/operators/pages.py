@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -260,17 +260,22 @@ def current_detail_sections(details: DataFrame, sel: DetailSelectors = LISTING_D
 def parsed_search_pages(pages: DataFrame, sel: CardSelectors = LISTING_CARDS) -> DataFrame:
     """One row per distinct (crawl_id, page_num): url, fetched, has_container and the card array."""
     parsed = pages.select("crawl_id", "page_num", "url", F.col("html").isNotNull().alias("fetched"), page_cards(F.col("html"), sel).alias("p"))
-    return parsed.dropDuplicates(["crawl_id", "page_num"]).select(
+    # One shuffle by crawl serves both the copy removal and the per-crawl page cut.
+    return parsed.repartition("crawl_id").dropDuplicates(["crawl_id", "page_num"]).select(
         "crawl_id", "page_num", "url", "fetched", F.col("p.has_container").alias("has_container"), F.col("p.cards").alias("cards")
     )
 
 
 def cut_at_last_page(parsed: DataFrame) -> DataFrame:
-    """Keep the pages before each crawl's first fetched page without a results container (all when none)."""
-    ends = parsed.where(F.col("fetched") & ~F.col("has_container"))
-    stops = ends.groupBy("crawl_id").agg(F.min("page_num").alias("_stop"))
-    joined = parsed.join(stops, "crawl_id", "left")
-    return joined.where(F.col("_stop").isNull() | (F.col("page_num") < F.col("_stop"))).drop("_stop")
+    """Keep the pages before each crawl's first fetched page without a results container (all when none).
+
+    The stop page comes from a window over the crawl's pages; a crawl holds
+    at most its page limit, so the window stays small whatever the data size.
+    """
+    ends = F.when(F.col("fetched") & ~F.col("has_container"), F.col("page_num"))
+    stop = F.min(ends).over(Window.partitionBy("crawl_id"))
+    marked = parsed.withColumn("_stop", stop)
+    return marked.where(F.col("_stop").isNull() | (F.col("page_num") < F.col("_stop"))).drop("_stop")
 
 
 def explode_cards(parsed: DataFrame, base: str = SITE_BASE) -> DataFrame:
