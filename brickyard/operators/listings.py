@@ -10,7 +10,7 @@ call loses the floor plan, and a failing card abandons the rest of its page.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.json import STRICT_JSON
@@ -73,12 +73,10 @@ def merge_listing_records(cards: DataFrame, compat: bool = False) -> DataFrame:
         fields.append(value.alias(f))
     out = with_reply.select(*CARD_POSITION, *fields, card_problem(compat).alias("reject_reason"))
     if compat:
-        first_fail = (
-            out.where(F.col("reject_reason").isNotNull())
-            .groupBy("crawl_id", "page_num")
-            .agg(F.min("card_pos").alias("_first_fail"))
-        )
-        out = out.join(first_fail, ["crawl_id", "page_num"], "left").where(
+        # The first failing card ends its page; a page holds a bounded number of cards.
+        page = Window.partitionBy("crawl_id", "page_num")
+        first_fail = F.min(F.when(F.col("reject_reason").isNotNull(), F.col("card_pos"))).over(page)
+        out = out.withColumn("_first_fail", first_fail).where(
             F.col("_first_fail").isNull() | (F.col("card_pos") <= F.col("_first_fail"))
         ).drop("_first_fail")
     return out

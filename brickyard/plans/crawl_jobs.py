@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.text import SITE_BASE, snapshot_name
@@ -147,8 +147,9 @@ def card_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cut_at_first_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compatibility rule: a failing card abandons the rest of its page; earlier cards and later pages stay."""
     cards = card_failures(spark, sf_dir)
-    first = cards.where("failed").groupBy("crawl_id", "page_num").agg(F.min("card_pos").alias("_first_fail"))
-    kept = cards.join(first, ["crawl_id", "page_num"], "left")
+    # A page holds a bounded number of cards, so a window per page stays small.
+    first_fail = F.min(F.when(F.col("failed"), F.col("card_pos"))).over(Window.partitionBy("crawl_id", "page_num"))
+    kept = cards.withColumn("_first_fail", first_fail)
     kept = kept.where(F.col("_first_fail").isNull() | (F.col("card_pos") < F.col("_first_fail")))
     return kept.select("crawl_id", "page_num", "card_pos", "link")
 
