@@ -14,6 +14,7 @@ per-row helper, not a general document model.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.
@@ -91,10 +92,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
         self.source = source
-        self.line_starts = [0]
-        for i, ch in enumerate(source):
-            if ch == "\n":
-                self.line_starts.append(i + 1)
+        self.line_starts = [0, *(m.end() for m in re.finditer("\n", source))]
         self.root = Element("#document", {}, 0, None)
         self.open = [self.root]
 

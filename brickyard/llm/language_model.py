@@ -25,21 +25,22 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.runtime import run_dir, ship_package
 
-CONTEXTS = 64
+CONTEXTS = 32
 # Sweeps whose predictions are averaged, after the first few are left out.
-SWEEPS, BURN_IN = 2, 2
+SWEEPS, BURN_IN = 2, 1
 STRENGTH = 1.0
 SEED = 5
 # The most frequent words are looked up in each task; the others, none of them frequent, are joined.
-FREQUENT_WORDS = 100_000
+FREQUENT_WORDS = 50_000
 # Words in their contexts that a task counts before it passes the counts on.
-COUNTED = 500_000
+COUNTED = 800_000
 LOWER = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -227,12 +228,13 @@ def train(docs: DataFrame, text_col: str, training: Column) -> Model:
 def score_texts(docs: DataFrame, text_col: str, model: Model) -> DataFrame:
     """``row`` (the input row but for its text), ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row of ``docs``."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "scores")
-    top = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    sizes = top["contexts"].map(len).to_numpy(np.int64)
-    flat = [np.concatenate([*top[c], np.zeros(0)]) for c in ("contexts", "scores")]
-    places = (np.repeat(np.arange(len(top)), sizes) * CONTEXTS + flat[0].astype(np.int64)).astype(np.int32)
-    numbers = top[["n", "base", "score"]].to_numpy(float)
-    shared = spark.sparkContext.broadcast(([bytes(w) for w in top["word"]], numbers, places, flat[1].astype(np.float32), model.back_off))
+    # Words above the count of the last frequent one: as many as that at most, found without moving the words.
+    least = model.words.select("n").orderBy(F.desc("n")).limit(FREQUENT_WORDS).agg(F.min("n")).first()[0] or 0
+    top = model.words.where(F.col("n") > least).toArrow().combine_chunks()
+    sizes, contexts, scores = pc.list_value_length(top["contexts"]), pc.list_flatten(top["contexts"]), pc.list_flatten(top["scores"])
+    places = np.repeat(np.arange(len(top)), sizes.to_numpy()) * CONTEXTS + contexts.to_numpy()
+    numbers = np.column_stack([top[c].to_numpy() for c in ("n", "base", "score")])
+    shared = spark.sparkContext.broadcast((top["word"].to_pylist(), numbers, places.astype(np.int32), scores.to_numpy(), model.back_off))
 
     def add_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words, values, seen, scores, back_off = shared.value

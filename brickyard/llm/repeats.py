@@ -40,8 +40,8 @@ PART = 100
 # Parts in a string.
 WINDOW = LENGTH - PART + 1
 # Text bytes in a chunk of documents; positions hashed at a time; text bytes for each bucket of hashes.
-CHUNK_BYTES = 2 << 20
-SPAN = 1 << 20
+CHUNK_BYTES = 1 << 20
+SPAN = 1 << 19
 BUCKET_TEXT = 32 << 20
 
 TOP = np.uint64(2**64 - 1)
