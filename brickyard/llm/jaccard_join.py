@@ -86,13 +86,18 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * top * (100 - percent) // (100 + percent)
         if not differ or not len(items):
             continue  # only equal sets are similar, and those are found without signatures
-        parts = differ // 2 + 1
+        spare = differ // 10 + 2
+        parts = differ // 2 + 1 + spare
         place = ((items >> np.uint64(33)) % np.uint64(parts * SECTIONS)).astype(np.int64)
         low = np.bincount(place, (items & np.uint64(0xFFFFFFFF)).astype(float), parts * SECTIONS).astype(np.uint64)
         high = np.bincount(place, (items >> np.uint64(32)).astype(float), parts * SECTIONS).astype(np.uint64)
         sums = _mix(low + (high << np.uint64(32)) + _mix(high)).reshape(parts, SECTIONS)
         label = np.arange(parts * SECTIONS, dtype=np.uint64).reshape(parts, SECTIONS) + np.uint64(top << 32)
-        out.append(_mix(sums.sum(1, keepdims=True) - sums + _mix(label)).ravel())
+        signed = _mix(sums.sum(1, keepdims=True) - sums + _mix(label))
+        held = np.bincount(place, minlength=parts * SECTIONS).reshape(parts, SECTIONS)
+        full = held.sum(1, keepdims=True) - held > 0
+        # Similar sets agree in more parts than are spare, so a signature of no shingle at all is only needed by sets with many such.
+        out.append(signed[full] if np.count_nonzero(~full.all(1)) <= spare else signed.ravel())
     return np.concatenate(out)
 
 
