@@ -24,7 +24,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.operators.graph import linked_components
@@ -176,7 +176,7 @@ def _compare(width: int, percent: int):
 
 
 def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every row.
+    """``(doc_id, n_shingles, component_id, n_links, text_hash)`` for every row.
 
     Rows link when their sets' intersection is at least ``percent`` of the
     union. ``component_id`` is the least id that links reach, ``n_links`` the
@@ -230,9 +230,28 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "text_hash",
     )
 
 
+def one_of_each_group(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row left of each group of linked rows: the one with the least id, and the least text among equal ids.
+
+    Rows without words link with nothing and stay.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "groups")
+    similar_documents(docs, id_col, text_col, width, percent).where(F.col("n_links") > 0).write.parquet(f"{folder}/linked")
+    linked = spark.read.parquet(f"{folder}/linked").withColumn("key", F.xxhash64("doc_id", "text_hash"))
+    first = linked.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash", "key")).alias("first"))
+    chosen = linked.select("key").distinct().join(first.select(F.col("first.key").alias("key"), F.lit(True).alias("chosen")), "key", "left")
+
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, F.xxhash64(text_col)).alias("key"))
+    marked = rows.join(chosen.withColumn("linked", F.lit(True)).hint("merge"), "key", "left")
+    # Equal rows share a key; one of them is enough.
+    number = F.row_number().over(Window.partitionBy("key").orderBy("linked"))
+    return marked.withColumn("number", number).where(F.col("linked").isNull() | (F.col("chosen") & (F.col("number") == 1))).select("row.*")
+
+
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return similar_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id", "text", width=3, percent=90)
