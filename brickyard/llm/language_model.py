@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 from zlib import crc32
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from brickyard.runtime import run_dir, ship_package
 
-CONTEXTS = 32
+CONTEXTS = 16
 # Sweeps whose predictions are averaged, after the first few are left out.
 SWEEPS, BURN_IN = 2, 1
 STRENGTH = 1.0
@@ -40,7 +41,7 @@ SEED = 5
 # The most frequent words are looked up in each task; the others, none of them frequent, are joined.
 FREQUENT_WORDS = 50_000
 # Words in their contexts that a task counts before it passes the counts on.
-COUNTED = 800_000
+COUNTED = 400_000
 LOWER = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -247,7 +248,7 @@ def score_texts(docs: DataFrame, text_col: str, model: Model) -> DataFrame:
             rows = []
             for text in texts:
                 found, contexts = tokens(text)
-                at = np.array([number.get(w, other) for w in found])
+                at = np.fromiter(map(number.get, found, repeat(other)), np.int64, len(found))
                 rare = Counter((found[i], contexts[i]) for i in np.flatnonzero(at == other).tolist())
                 total = table[at * CONTEXTS + np.array(contexts)].sum(dtype=float)
                 rows.append((len(found), int(known[at].sum()), base[at].sum(), total, [w for w, _ in rare], [c for _, c in rare], list(rare.values())))
