@@ -3,7 +3,7 @@
 A text splits into pieces by the tokenizer's pattern. Two neighbouring bytes
 that stand together inside no vocabulary token can never merge, so a piece is
 cut there for certain; the fragments are encoded on their own and their ids
-joined. Fragments repeat far more often than pieces, and their ids are kept.
+joined. The ids of pieces already seen are kept.
 
 Null and empty texts have no ids; no ids decode to the empty text. An id that
 is null or in no vocabulary decodes to nothing.
@@ -31,6 +31,7 @@ from brickyard.runtime import ship_package
 
 # Pieces whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_PIECES = 300_000
+SLICE_ROWS = 128
 # Longer fragments are merged from a heap instead of by repeated search.
 SHORT_FRAGMENT = 48
 # A merge is one number: its rank, then the id that it makes.
@@ -99,7 +100,6 @@ class BytePairs:
         self.added = vocabulary.added
         self.find_added = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
         self.known = _Pieces(self._piece)
-        self.fragments: dict[bytes, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -127,16 +127,9 @@ class BytePairs:
         cuts = [i for i in range(1, len(piece)) if piece[i - 1 : i + 1] not in self.together]
         return tuple(chain.from_iterable(self._fragment(piece[a:b]) for a, b in zip([0, *cuts], [*cuts, len(piece)])))
 
-    def _fragment(self, fragment: bytes) -> tuple[int, ...]:
-        if (whole := self.fragments.get(fragment)) is not None:
-            return whole
+    def _fragment(self, fragment: bytes) -> list[int]:
         ids = [self.byte_ids[b] for b in fragment]
-        ids = self._merge_short(ids) if len(ids) <= SHORT_FRAGMENT else self._merge_long(ids)
-        if len(fragment) <= SHORT_FRAGMENT:
-            if len(self.fragments) >= REMEMBERED_PIECES:
-                self.fragments.clear()
-            self.fragments[fragment] = tuple(ids)
-        return tuple(ids)
+        return self._merge_short(ids) if len(ids) <= SHORT_FRAGMENT else self._merge_long(ids)
 
     def _merge_short(self, ids: list[int]) -> list[int]:
         find = self.merged.get
@@ -188,7 +181,7 @@ class Codec:
         def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pairs = _byte_pairs(shared)
             for batch in texts:
-                yield pa.array([pairs.encode(t) if t else [] for t in batch.to_pylist()], pa.list_(pa.int32()))
+                yield _in_slices(batch, pa.list_(pa.int32()), lambda text: pairs.encode(text) if text else [])
 
         return encoded(text)
 
@@ -200,11 +193,17 @@ class Codec:
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pairs = _byte_pairs(shared)
             for batch in batches:
-                yield pa.array([pairs.decode(ids or ()) for ids in batch.to_pylist()], pa.string())
+                yield _in_slices(batch, pa.string(), lambda ids: pairs.decode(ids or ()))
 
         return decoded(ids)
 
 
+def _in_slices(batch: pa.Array, to: pa.DataType, convert) -> pa.Array:
+    """Convert a batch a few rows at a time, since ids as Python objects take many times their size."""
+    parts = [pa.array([convert(v) for v in batch.slice(i, SLICE_ROWS).to_pylist()], to) for i in range(0, len(batch), SLICE_ROWS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], to)
+
+
 _built: dict[str, BytePairs] = {}
 
 
