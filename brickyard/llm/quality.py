@@ -123,11 +123,12 @@ def score(spark: SparkSession, model: tuple[np.ndarray, float], text: Column) ->
     @F.pandas_udf("double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table, bias = shared.value
+        values = table.tolist()
         sums, sizes = [], []
 
         def learn(word: bytes) -> None:
             found = word_features(word)
-            sums.append(float(table[found].sum()))
+            sums.append(sum([values[f] for f in found]))
             sizes.append(len(found))
 
         numbers = _Numbers(learn)
