@@ -33,10 +33,8 @@ def mime_subtype(mime: Column) -> Column:
 
 
 def price_value(price: Column) -> Column:
-    """The number in an asking price such as ``£1,250,000``; NULL when it is not of that form."""
-    return F.when(
-        price.rlike(PRICE_PATTERN), F.regexp_replace(F.substring(price, 2, 1 << 20), ",", "").cast("bigint")
-    )
+    """The number in an asking price such as ``£1,250,000``; NULL when it is not of that form or beyond 64 bits."""
+    return F.when(price.rlike(PRICE_PATTERN), F.regexp_replace(price, "[£,]", "").try_cast("bigint"))
 
 
 def outcode(address: Column) -> Column:
@@ -58,7 +56,10 @@ def in_utc(ts: Column) -> Column:
 
 def snapshot_name(ts: Column) -> Column:
     """Day-first UTC name of a snapshot taken at ``ts``, e.g. ``05-07-2024_14-03-09``."""
-    return F.date_format(in_utc(ts), "dd-MM-yyyy_HH-mm-ss")
+    seconds = F.floor(F.unix_micros(ts) / 1_000_000)
+    day, second = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")), F.pmod(seconds, F.lit(86400))
+    parts = [F.day(day), F.month(day), F.year(day), F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    return F.when(ts.isNotNull(), F.format_string("%02d-%02d-%04d_%02d-%02d-%02d", *parts))
 
 
 def format_address(number: Column, street: Column, city: Column, state: Column, country: Column) -> Column:

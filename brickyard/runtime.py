@@ -89,20 +89,3 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
     _shipped.add(app)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it arrives in fewer partitions than the cluster has.
-
-    A small table stored as one Parquet row group is read by one task; the
-    JSON decoding and HTML parsing after it would then run on one core. Large
-    inputs split into many partitions already and pass through untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.runtime import spread
 
 
 def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -16,10 +15,10 @@ def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     as ``url``; the files are read whole, never split.
     """
     if fmt == "parquet":
-        return spread(spark.read.parquet(path))
+        return spark.read.parquet(path)
     if fmt == "html":
         files = spark.read.option("pathGlobFilter", "*.html").text(path, wholetext=True)
-        return spread(files.select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("html")))
+        return files.select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("html"))
     raise ValueError(f"unknown page format {fmt!r}")
 
 
@@ -31,15 +30,13 @@ def read_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     response id, the modification time the fetch time, and the status 200.
     """
     if fmt == "parquet":
-        return spread(spark.read.parquet(path).select("response_id", "fetched_at", "status", "body"))
+        return spark.read.parquet(path).select("response_id", "fetched_at", "status", "body")
     if fmt == "json":
         files = spark.read.text(path, wholetext=True)
-        return spread(
-            files.select(
-                F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
-                F.col("_metadata.file_modification_time").alias("fetched_at"),
-                F.lit(200).alias("status"),
-                F.col("value").alias("body"),
-            )
+        return files.select(
+            F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            F.lit(200).alias("status"),
+            F.col("value").alias("body"),
         )
     raise ValueError(f"unknown response format {fmt!r}")
