@@ -1,35 +1,67 @@
 """Strict JSON decoding as Column expressions.
 
-Spark's JSON reader is lenient: it accepts trailing text after a value and,
-by default, single-quoted strings. A producer's payload counts as a JSON object
-only when it is exactly one object. Wrapping the text in ``[`` ... ``]`` and
-parsing it as an array turns both kinds of leniency into parse failures: text
-after the object is no longer a valid array element, and two objects give two
-elements. One parse gives both the verdict and the fields, with numbers and
-booleans kept as their JSON text and a wrongly typed field alone set to NULL.
+A payload counts only when it is exactly one JSON object in valid UTF-8: no
+single quotes, no ``NaN``, no text after the object. Numbers and booleans keep
+their JSON text (``450000.00`` stays so), and a wrongly typed field alone is NULL.
+
+Spark's reader stops after the first complete value and rewrites numbers, so
+the text is prepared for it: numbers and booleans are put in quotes, and the
+object is read as the first of two array elements. The second holds a hash of
+the text and is found in its place only when nothing else follows the object.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A number or boolean that is a value, after everything since the last one that is neither.
+BARE_VALUE = (
+    r'\G((?:[^"0-9tf-]|"(?:[^"\\]|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false)(?!\s*+:)"
+)
+END = "_end"
+TEXT, TEXTS = T.StringType(), T.ArrayType(T.StringType())
+
+
+def _read(text: Column, fields: T.StructType) -> Column:
+    """The object and its end mark as an array, and the mark that is due."""
+    loose = [T.StructField(f.name, T.VariantType() if f.dataType in (TEXT, TEXTS) else f.dataType) for f in fields]
+    mark = F.xxhash64(text).cast("string")
+    quoted = F.regexp_replace(text, BARE_VALUE, '$1"$2"')
+    marked = F.concat(F.lit("["), quoted, F.lit(f',{{"{END}":"'), mark, F.lit('"}]'))
+    schema = T.ArrayType(T.StructType([*loose, T.StructField(END, TEXT)]))
+    return F.struct(F.from_json(F.when(F.is_valid_utf8(text), marked), schema, STRICT_JSON).alias("found"), mark.alias("mark"))
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A field's value, or NULL when the JSON holds another type."""
+    if kind == TEXT:
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if kind == TEXTS:
+        return F.when(F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(value, "$", "array<string>"))
+    return value
+
 
-# Reader options: reject single quotes; everything else is Spark's strict default.
-STRICT_JSON = {"allowSingleQuotes": "false"}
+def _verdict(read: Column, fields: T.StructType) -> tuple[Column, Column]:
+    found = read["found"]
+    first = F.get(found, 0)
+    whole = (F.size(found) == 2) & first.isNotNull() & (F.get(found, 1)[END] == read["mark"])
+    is_object = F.coalesce(whole, F.lit(False))
+    return is_object, F.when(is_object, F.struct(*[_typed(first[f.name], f.dataType).alias(f.name) for f in fields]))
 
 
 def parse_object(text: Column, struct_ddl: str) -> tuple[Column, Column]:
-    """Parse ``text`` as one JSON object with the fields of ``struct_ddl``.
+    """Parse ``text`` as one JSON object with the fields of ``struct_ddl``: text, arrays and structs of text, or variants.
 
     Returns ``(is_object, record)``: ``is_object`` is true when the text is
     exactly one JSON object; ``record`` holds the fields, or is NULL otherwise.
     """
-    wrapped = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{struct_ddl}>>", STRICT_JSON
-    )
-    first = F.get(wrapped, 0)
-    is_object = F.coalesce((F.size(wrapped) == 1) & first.isNotNull(), F.lit(False))
-    return is_object, F.when(is_object, first)
+    fields = T.StructType.fromDDL(struct_ddl)
+    return _verdict(_read(text, fields), fields)
 
 
 def to_json_bytes(*cols: Column | str) -> Column:
@@ -45,8 +77,7 @@ def with_parsed_object(df: DataFrame, text: Column, struct_ddl: str, keep: list[
     reason) would otherwise be pushed below this step with the whole JSON parse
     copied into its condition, parsing every row several times.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{struct_ddl}>>", STRICT_JSON)
-    staged = df.select(*keep, F.inline_outer(F.array(F.struct(wrapped.alias("_w")))))
-    first = F.get(F.col("_w"), 0)
-    is_object = F.coalesce((F.size("_w") == 1) & first.isNotNull(), F.lit(False))
-    return staged.select(*keep, is_object.alias("_is_object"), F.when(is_object, first).alias("_record"))
+    fields = T.StructType.fromDDL(struct_ddl)
+    staged = df.select(*keep, F.inline_outer(F.array(F.struct(_read(text, fields).alias("_read")))))
+    is_object, record = _verdict(F.col("_read"), fields)
+    return staged.select(*keep, is_object.alias("_is_object"), record.alias("_record"))

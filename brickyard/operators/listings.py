@@ -4,7 +4,8 @@ Default rules keep good data: only the 11 requested model keys overlay the
 card (the model's ``address`` wins even when empty), a failed model call
 leaves the attributes absent but keeps the floor plan, and a card whose page
 lacks a landmark is rejected alone. ``compat=True`` keeps the legacy crawl
-rules: every model key overlays the record (``link`` included), a failed
+rules: every model key overlays the record (``link`` included) but for a
+floor plan that the page shows itself, a failed
 call loses the floor plan, and a failing card abandons the rest of its page.
 """
 
@@ -13,18 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.functions.json import STRICT_JSON
+from brickyard.functions.json import parse_object
 from brickyard.operators.model import strip_fence
 from brickyard.operators.pages import floor_plan_url, gallery_pictures
-from brickyard.schemas import LISTING_FIELDS, MODEL_FIELDS
+from brickyard.schemas import LISTING_DDL, LISTING_FIELDS, MODEL_FIELDS
 
 CARD_POSITION = ["crawl_id", "page_num", "card_pos"]
 
 
-def reply_map(reply_text: Column) -> Column:
-    """All keys of a fenced JSON reply as a string map (numbers as their JSON text); NULL when it does not parse."""
-    wrapped = F.from_json(F.concat(F.lit("["), strip_fence(reply_text), F.lit("]")), "ARRAY<MAP<STRING, STRING>>", STRICT_JSON)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+def reply_fields(reply_text: Column) -> Column:
+    """The listing fields of a fenced JSON reply and its ``keys``, which tell a NULL from a missing one; NULL when it does not parse."""
+    text = strip_fence(reply_text)
+    is_object, record = parse_object(text, LISTING_DDL)
+    return F.when(is_object, F.struct(record.alias("record"), F.json_object_keys(text).alias("keys")))
 
 
 def card_problem(compat: bool = False) -> Column:
@@ -48,28 +50,26 @@ def merge_listing_records(cards: DataFrame, compat: bool = False) -> DataFrame:
     15 listing fields, the card position and ``reject_reason``.
     """
     with_reply = cards.withColumn("_reply_ok", F.coalesce(F.col("outcome") == "ok", F.lit(False))).withColumn(
-        "_m", F.when(F.col("_reply_ok"), reply_map(F.col("reply_text")))
+        "_m", F.when(F.col("_reply_ok"), reply_fields(F.col("reply_text")))
     )
     m = F.col("_m")
     model_ok = m.isNotNull()
-    plan = F.when(F.col("d.has_thumbnail"), floor_plan_url(F.col("d.floor_plan_srcset")))
-    if compat:
-        plan = F.when(model_ok, plan)
+    has_plan = F.col("d.has_thumbnail") & (model_ok if compat else F.lit(True))
     base = {
         "address": F.col("address"),
         "title": F.col("title"),
         "link": F.col("link"),
         "pictures": gallery_pictures(F.col("d.sources")),
-        "floor_plan": plan,
+        "floor_plan": F.when(has_plan, floor_plan_url(F.col("d.floor_plan_srcset"))),
     }
-    overlay = MODEL_FIELDS if not compat else [f for f in LISTING_FIELDS if f != "pictures"]
+    overlay = LISTING_FIELDS if compat else MODEL_FIELDS
     fields = []
     for f in LISTING_FIELDS:
         value = base.get(f, F.lit(None).cast("string"))
-        if f in overlay and f != "floor_plan":
-            value = F.when(model_ok & F.map_contains_key(m, f), m[f]).otherwise(value)
-        elif f == "floor_plan" and compat:
-            value = F.when(model_ok & F.map_contains_key(m, f), m[f]).otherwise(value)
+        if f in overlay:
+            told = model_ok & F.array_contains(m["keys"], f)
+            # The page's own floor plan is laid over the reply's.
+            value = F.when(told & ~has_plan if f == "floor_plan" else told, m["record"][f]).otherwise(value)
         fields.append(value.alias(f))
     out = with_reply.select(*CARD_POSITION, *fields, card_problem(compat).alias("reject_reason"))
     if compat:

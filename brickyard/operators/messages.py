@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions.json import with_parsed_object
-from brickyard.schemas import LISTING_DDL, LISTING_FIELDS
+from brickyard.schemas import LISTING_FIELDS, LISTING_SCHEMA
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -27,12 +27,14 @@ def decode_listings(envelopes: DataFrame, keep: list[str] | None = None, fields:
     """Decode each message's value into listing fields plus ``reject_reason``.
 
     ``keep`` lists envelope columns to carry along (default: message id and
-    timestamp); ``fields`` restricts the decoded fields, which lets Spark prune
-    the JSON schema to what a job reads. Empty ``pictures`` arrays stay empty.
+    timestamp); ``fields`` names the fields to decode; only those, the link and the
+    pictures are read from the JSON. Empty ``pictures`` arrays stay empty.
     """
     keep = keep if keep is not None else [*MESSAGE_ID, "timestamp"]
     fields = fields or LISTING_FIELDS
-    parsed = with_parsed_object(envelopes, F.col("value").cast("string"), LISTING_DDL, keep)
+    read = [f for f in LISTING_FIELDS if f in {*fields, "link", "pictures"}]
+    schema = ", ".join(f"{f} {LISTING_SCHEMA[f].dataType.simpleString()}" for f in read)
+    parsed = with_parsed_object(envelopes, F.col("value").cast("string"), schema, keep)
     reason = (
         F.when(~F.col("_is_object"), F.lit(UNPARSEABLE))
         .when(F.col("_record.link").isNull() | (F.col("_record.link") == ""), F.lit(MISSING_LINK))

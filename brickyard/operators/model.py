@@ -68,8 +68,8 @@ def request_outcomes(calls: DataFrame, max_attempts: int = 3) -> DataFrame:
         status,
         decides(status, attempt, max_attempts).alias("_decides"),
         F.col("body"),
-        F.when(status == 200, env["usageMetadata"]["promptTokenCount"]).alias("_prompt"),
-        F.when(status == 200, env["usageMetadata"]["candidatesTokenCount"]).alias("_reply"),
+        F.when(status == 200, env["usageMetadata"]["promptTokenCount"].try_cast("bigint")).alias("_prompt"),
+        F.when(status == 200, env["usageMetadata"]["candidatesTokenCount"].try_cast("bigint")).alias("_reply"),
     )
     per_request = rows.groupBy(*REQUEST_KEY).agg(
         F.min(F.when(F.col("_decides"), F.struct("attempt", "status", "body"))).alias("_d"),

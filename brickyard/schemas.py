@@ -97,25 +97,10 @@ ENVELOPE_SCHEMA = T.StructType(
 # Version order of listing messages: producer time, then position in the topic.
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 
-# The paths of a random-user API response that the profile jobs read.
-PROFILE_RESPONSE_DDL = (
-    "results ARRAY<STRUCT<"
-    "name: STRUCT<first: STRING, last: STRING>, "
-    "gender: STRING, "
-    "location: STRUCT<street: STRUCT<number: STRING, name: STRING>, "
-    "city: STRING, state: STRING, country: STRING, postcode: STRING>, "
-    "email: STRING, "
-    "login: STRUCT<username: STRING>, "
-    "dob: STRUCT<date: STRING>, "
-    "phone: STRING, "
-    "registered: STRUCT<date: STRING>, "
-    "picture: STRUCT<medium: STRING>>>"
-)
-
 # Envelope of a model reply, limited to the paths that are read.
 MODEL_REPLY_ENVELOPE_DDL = (
     "candidates ARRAY<STRUCT<content: STRUCT<parts: ARRAY<STRUCT<text: STRING>>>>>, "
-    "usageMetadata STRUCT<promptTokenCount: BIGINT, candidatesTokenCount: BIGINT>"
+    "usageMetadata STRUCT<promptTokenCount: STRING, candidatesTokenCount: STRING>"
 )
 
 MODEL_REPLY_DDL = ", ".join(f"{f} STRING" for f in MODEL_FIELDS)

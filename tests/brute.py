@@ -30,9 +30,10 @@ def decode(value):
     for f in FIELDS:
         x = obj.get(f)
         if f == "pictures":
-            out[f] = [as_text(p) for p in x] if isinstance(x, list) else None
+            right = isinstance(x, list) and not any(isinstance(p, (list, dict)) for p in x)
+            out[f] = [as_text(p) for p in x] if right else None
         elif isinstance(x, (list, dict)):
-            out[f] = as_text(x)
+            out[f] = None
         else:
             out[f] = as_text(x)
     return True, out

@@ -24,6 +24,7 @@ def cards(spark):
         (1, 1, 2, "2 B St", "t2", "/2", "L2", NO_GALLERY, "ok", reply({"price": "£2"})),
         (1, 1, 3, "3 C St", "t3", "/3", "L3", PAGE, "exhausted", None),
         (1, 2, 1, "4 D St", "t4", "/4", "L4", PAGE, "failed", None),
+        (1, 3, 1, "5 E St", "t5", "/5", "L5", PAGE, "ok", '{"price": "£1", "price": 2.50, "floor_plan": "other", "pictures": ["p"]}'),
     ]
     df = spark.createDataFrame(
         rows,
@@ -44,6 +45,7 @@ def test_default_rules_keep_good_data(spark):
     assert out[1, 2].reject_reason == "no_gallery"
     assert out[1, 3].reject_reason is None and out[1, 3].floor_plan == "fp.jpg" and out[1, 3].price is None
     assert out[2, 1].floor_plan == "fp.jpg"
+    assert out[3, 1].price == "2.50" and out[3, 1].pictures == ["i/1024/a.webp"]
 
 
 def test_compat_rules_follow_the_legacy_crawler(spark):
@@ -52,3 +54,4 @@ def test_compat_rules_follow_the_legacy_crawler(spark):
     assert out[1, 2].reject_reason == "no_gallery"
     assert (1, 3) not in out
     assert out[2, 1].reject_reason is None and out[2, 1].floor_plan is None
+    assert out[3, 1].floor_plan == "fp.jpg" and out[3, 1].pictures == ["p"]

@@ -33,9 +33,11 @@ def profile_reason(status, body):
     if not isinstance(obj, dict):
         return "unparseable", None
     results = obj.get("results")
-    if not isinstance(results, list) or not results or not isinstance(results[0], dict):
+    if not isinstance(results, list) or not results:
         return "no_result", None
     r = results[0]
+    if not isinstance(r, dict):
+        return "missing_field", None
     if any(leaf(r, p) is None for p in LEAVES):
         return "missing_field", None
     loc = r["location"]
