@@ -52,38 +52,48 @@ def merge_listing_records_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merged_records(spark, sf_dir)
 
 
-def publish_crawl(spark: SparkSession, sf_dir: str, compat: bool, name: str) -> DataFrame:
-    """Publish accepted records to the listing topic and save every record of each crawl under its snapshot name.
+def crawl_records(spark: SparkSession, sf_dir: str, compat: bool = False) -> DataFrame:
+    """The merged records, computed once for all that is written from them."""
+    ensure_checkpoint_dir(spark)
+    return merged_records(spark, sf_dir, compat).checkpoint()
+
+
+def save_crawls(spark: SparkSession, sf_dir: str, records: DataFrame, work: str) -> DataFrame:
+    """Save each crawl's records under its snapshot name, and failed cards with their reason under ``work/rejects``.
 
-    Snapshots keep duplicates and records that were not published; each crawl
-    gets a folder ``snapshot=<dd-MM-yyyy_HH-mm-ss>`` of UTF-8 JSON Lines.
+    Snapshots keep duplicates; each crawl with records gets a folder
+    ``snapshot=<dd-MM-yyyy_HH-mm-ss>`` of UTF-8 JSON Lines.
     """
-    work = run_dir(spark, name)
-    records = merged_records(spark, sf_dir, compat).withColumn("published", F.col("reject_reason").isNull())
-    ensure_checkpoint_dir(spark)
-    # Written once: both sinks below read the same records without recomputing pages or replies.
-    records = records.checkpoint()
-    sent = records.where("published")
-    write_topic(encode_messages(sent, LISTING_FIELDS), TopicSource(LISTING_TOPIC, path=f"{work}/topic"))
-    named = records.join(crawls(spark, sf_dir).select("crawl_id", "started_at"), "crawl_id")
-    write_snapshots(named, f"{work}/snapshots", snapshot_name(F.col("started_at")), [*CARD_POSITION, "published", *LISTING_FIELDS])
-    schema = f"{', '.join(f'{c} BIGINT' if c == 'crawl_id' else f'{c} INT' for c in CARD_POSITION)}, published BOOLEAN, {LISTING_DDL}, snapshot STRING"
-    return read_snapshots(spark, f"{work}/snapshots", schema)
+    records.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{work}/rejects")
+    good = records.where(F.col("reject_reason").isNull())
+    named = good.join(crawls(spark, sf_dir).select("crawl_id", "started_at"), "crawl_id")
+    write_snapshots(named, f"{work}/snapshots", snapshot_name(F.col("started_at")), [*CARD_POSITION, *LISTING_FIELDS])
+    return read_snapshots(spark, f"{work}/snapshots", f"crawl_id BIGINT, page_num INT, card_pos INT, {LISTING_DDL}, snapshot STRING")
+
 
+def extract_listings(
+    spark: SparkSession, sf_dir: str, topic: TopicSource | None = None, work: str | None = None, compat: bool = False
+) -> DataFrame:
+    """The whole crawl job: publish every record keyed by its link, and save snapshots and rejects.
 
-def extract_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole crawl job with the default rules; returns the saved snapshot records."""
-    return publish_crawl(spark, sf_dir, compat=False, name="extract_listings")
+    ``topic`` may name a Kafka topic; without it messages go to files under
+    ``work``. Returns the saved snapshot records.
+    """
+    work = work or run_dir(spark, "extract_listings")
+    records = crawl_records(spark, sf_dir, compat)
+    good = records.where(F.col("reject_reason").isNull())
+    write_topic(encode_messages(good, LISTING_FIELDS, key=F.col("link")), topic or TopicSource(LISTING_TOPIC, path=f"{work}/topic"))
+    return save_crawls(spark, sf_dir, records, work)
 
 
 def extract_listings_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The crawl job with the legacy crawl rules; returns the saved snapshot records."""
-    return publish_crawl(spark, sf_dir, compat=True, name="extract_listings_compat")
+    return extract_listings(spark, sf_dir, compat=True)
 
 
 def write_listing_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every record of each crawl saved under the crawl's day-first snapshot name, duplicates and unsent records kept."""
-    return publish_crawl(spark, sf_dir, compat=False, name="write_listing_snapshots")
+    """Every record of each crawl saved under the crawl's day-first snapshot name, without publishing any."""
+    return save_crawls(spark, sf_dir, crawl_records(spark, sf_dir), run_dir(spark, "write_listing_snapshots"))
 
 
 # ----------------------------------------------------------------- batch inference
@@ -185,7 +195,7 @@ def attribute_extractor(spark: SparkSession, sf_dir: str, min_share: float = 0.5
     """
     sections = P.current_detail_sections(detail_pages(spark, sf_dir)).where(F.col("d.has_details"))
     pairs = sections.select(
-        "crawl_id", "url", "fetched_at", F.explode("d.labelled").alias("p")
+        "crawl_id", "url", "fetched_at", F.explode_outer("d.labelled").alias("p")
     ).select("crawl_id", "url", "fetched_at", F.col("p.label").alias("label"), F.coalesce(F.col("p.value"), F.lit("")).alias("value"))
     calls = read_table(spark, sf_dir, "model_calls", ["crawl_id", "url", "page_fetched_at", "attempt", "status", "body"])
     ok = request_outcomes(calls).where(F.col("outcome") == "ok")
@@ -206,10 +216,9 @@ def attribute_extractor(spark: SparkSession, sf_dir: str, min_share: float = 0.5
     mapping = best.join(per_label, "label").where(F.col("hits") >= F.col("seen") * min_share).select("label", "attribute")
 
     def predict(rows: DataFrame) -> DataFrame:
-        mapped = rows.join(F.broadcast(mapping), "label").groupBy("crawl_id", "url", "fetched_at").agg(
-            F.map_from_entries(F.collect_list(F.struct("attribute", "value"))).alias("m")
-        )
-        return mapped.select("crawl_id", "url", "fetched_at", *[F.coalesce(F.col("m")[f], F.lit("")).alias(f) for f in MODEL_FIELDS])
+        # Of several values for one attribute in a page, the greatest stands.
+        values = [F.coalesce(F.max(F.when(F.col("attribute") == f, F.col("value"))), F.lit("")).alias(f) for f in MODEL_FIELDS]
+        return rows.join(mapping, "label", "left").groupBy("crawl_id", "url", "fetched_at").agg(*values)
 
     test = joined.where(_holdout(F.col("url")))
     scored = predict(test.select("crawl_id", "url", "fetched_at", "label", "value")).join(
