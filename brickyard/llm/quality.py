@@ -91,26 +91,33 @@ def train(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, float]:
     return vectors @ (output[1] - output[0]), float(bias[1] - bias[0])
 
 
-def fit(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[np.ndarray, float]:
-    """Train on at most :data:`TRAINING_ROWS` rows of each class, the lowest by a hash of their id.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[np.ndarray, float]:
+    """Train on at most :data:`TRAINING_ROWS` labelled ids of each class, the lowest by a hash of the id.
 
-    The bias is corrected for the classes' shares among all labelled rows.
+    Both tables hold ``id_col``. The ids are chosen before any text is read, so
+    only the sample's texts move. Labels without a document teach nothing, a
+    label given twice counts once, and rows that share an id teach by the least
+    of their texts. The bias is corrected for the classes' shares among all labels.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     ship_package(spark)
-    rows = labelled.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-    counts = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    known = known.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi").distinct()
+    counts = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
     ones, zeros = counts.get(1, 0), counts.get(0, 0)
     if not ones or not zeros:
         return np.zeros(BUCKETS, np.float32), float(np.log((ones + 0.5) / (zeros + 0.5))) if ones or zeros else 0.0
-    parts = [rows.where(F.col("label") == k).orderBy(F.xxhash64("id", "text")).limit(TRAINING_ROWS) for k in (0, 1)]
+    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS) for k in (0, 1)]
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # At most twice TRAINING_ROWS ids are broadcast.
+    sample = texts.join(F.broadcast(parts[0].union(parts[1])), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sample = pd.concat(list(batches))
-        table, bias = train(sample["text"].tolist(), sample["label"].to_numpy())
+        rows = pd.concat(list(batches)).sort_values(["label", "id"])
+        table, bias = train(rows["text"].tolist(), rows["label"].to_numpy())
         yield pd.DataFrame({"table": [table.tobytes()], "bias": [bias]})
 
-    model = parts[0].union(parts[1]).coalesce(1).mapInPandas(learn, "table binary, bias double").first()
+    model = sample.repartition(1).mapInPandas(learn, "table binary, bias double").first()
     taught = min(ones, TRAINING_ROWS) / min(zeros, TRAINING_ROWS)
     return np.frombuffer(model.table, np.float32), model.bias + float(np.log(ones / zeros / taught))
 
@@ -154,8 +161,7 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """The model taught by ``labels.quality``, held-out documents left aside."""
-    known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"), "doc_id", "text", "quality")
+    return fit(docs, labels.where(~held_out(F.col("doc_id"))), "doc_id", "text", "quality")
 
 
 THRESHOLD = 0.3

@@ -188,11 +188,14 @@ def test_quality_is_learnt_and_holds_on_other_texts(spark, docs, empty):
     bad = [" ".join(rng.choices(["WIN!!", "CASH!!", "click", "click"], k=30)) for _ in range(80)]
     rows = [(i, t, int(i < 80)) for i, t in enumerate(good + bad)]
     known = spark.createDataFrame([r for r in rows if r[0] % 4], "id long, text string, label int")
-    model = quality.fit(known, "id", "text", "label")
+    # Labels of unknown ids and repeated or null labels change nothing.
+    labels = known.select("id", "label").union(spark.createDataFrame([(-1, 1), (1, 1), (2, None), (None, 0)], "id long, label int"))
+    model = quality.fit(known, labels, "id", "text", "label")
+    assert model[1] == quality.fit(known, known, "id", "text", "label")[1]
     others = spark.createDataFrame([r for r in rows if not r[0] % 4], "id long, text string, label int")
     assert all((r.s > 0.5) == r.label for r in others.withColumn("s", quality.score(spark, model, F.col("text"))).collect())
     assert docs.select(quality.score(spark, model, F.col("text")).alias("s")).where("s between 0 and 1").count() == docs.count()
-    assert quality.fit(known.limit(0), "id", "text", "label")[1] == 0
+    assert quality.fit(known, known.limit(0), "id", "text", "label")[1] == 0
 
 
 def test_language_model_counts_and_beats_plain_counts(docs, texts, empty):
