@@ -46,6 +46,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/brickyard/{name}/{uuid.uuid4().hex}"
 
 
+def stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of the stream called ``name`` over ``source``; a restart finds its checkpoint there."""
+    return f"{shared_dir(spark)}/brickyard/streams/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when nothing set it yet."""
     if _context_call(spark, lambda sc: sc.getCheckpointDir()) is None:

@@ -9,13 +9,17 @@ checkpoint, and no batch overwrites the version it reads.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from brickyard.operators.keyed import latest_by_key
-from brickyard.sinks.table import committed_versions, previous_version, version_path, write_version
+from brickyard.sinks.table import committed_versions, hadoop_exists
 
 
 @contextmanager
@@ -43,24 +47,30 @@ def state_partitions(spark: SparkSession, n: int | None = None):
 
 
 def run_stream(
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    deadline_seconds: float | None = None,
-    name: str | None = None,
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, deadline_seconds: float | None = None
 ) -> None:
-    """Run ``on_batch`` over every micro-batch of what is available now, or until ``deadline_seconds`` pass."""
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
+    """Run ``on_batch`` over every micro-batch of what is available now, or until ``deadline_seconds`` pass.
+
+    The deadline falls between micro-batches: none starts after it, none is cut
+    short, and the first always runs, so that repeated runs get to the end.
+    """
+    end = None if deadline_seconds is None else time.monotonic() + deadline_seconds
+    finished, refused = [], []
+
+    def in_time(batch: DataFrame, batch_id: int) -> None:
+        if end is not None and finished and time.monotonic() >= end:
+            refused.append(batch_id)
+            raise TimeoutError(f"micro-batch {batch_id} is left to the next run")
+        on_batch(batch, batch_id)
+        finished.append(batch_id)
+
     with state_partitions(stream.sparkSession):
-        query = writer.start()
-        if deadline_seconds is None:
+        query = stream.writeStream.foreachBatch(in_time).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
             query.awaitTermination()
-        elif not query.awaitTermination(deadline_seconds):
-            query.stop()
-    if query.exception():
-        raise query.exception()
+        except StreamingQueryException:
+            if not refused:
+                raise
 
 
 class VersionedKeyedTable:
@@ -121,12 +131,17 @@ class VersionedKeyedTable:
         from one complete snapshot to the next.
         """
         path = f"{self.base}/published/p={upto:012d}"
-        self._state(upto=upto).select(*columns).write.mode("overwrite").parquet(path)
+        if upto not in committed_versions(self.spark, f"{self.base}/published", "p="):
+            self._state(upto=upto).select(*columns).write.mode("overwrite").parquet(path)
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {table}")
         return path
 
 
+# Parts of a log by a hash of the key; a micro-batch reads only the parts that hold its keys.
+LOG_PARTS = 64
+
+
 def recompute_touched(
     spark: SparkSession,
     work: str,
@@ -137,17 +152,30 @@ def recompute_touched(
 ) -> None:
     """Keep an exact result under late data by recomputing only the keys a micro-batch touches.
 
-    ``batch_rows`` are appended to an input log (one folder per batch, so a
-    retry rewrites the same folder). Result version ``batch_id + 1`` is the
-    previous version without the touched keys, plus ``compute`` over the whole
-    log of those keys. Untouched keys are copied, never recomputed.
+    ``batch_rows`` are appended to a log in parts by a hash of ``keys``. What
+    ``compute`` returns over the whole log of the touched keys is written beside
+    the list of those keys, which comes last and makes it count;
+    :func:`read_recomputed` takes each key's rows from the last batch that
+    touched it. A retry rewrites the same folders, and no result is copied.
     """
-    batch_rows.write.mode("overwrite").parquet(f"{work}/log/batch={batch_id:012d}")
-    log = spark.read.parquet(f"{work}/log").drop("batch")
-    touched = batch_rows.select(*keys).distinct()
-    fresh = compute(log.join(touched, keys, "left_semi"))
-    prev = previous_version(spark, f"{work}/result", batch_id + 1)
-    if prev is not None:
-        kept = spark.read.parquet(version_path(f"{work}/result", prev)).join(touched, keys, "left_anti")
-        fresh = kept.unionByName(fresh)
-    write_version(fresh, f"{work}/result", batch_id + 1)
+    part, folder = F.pmod(F.xxhash64(*keys), F.lit(LOG_PARTS)).cast("int"), f"batch={batch_id:012d}"
+    batch_rows.withColumn("part", part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{work}/log/{folder}")
+    log = spark.read.schema(StructType([*batch_rows.schema, StructField("part", IntegerType()), StructField("batch", LongType())])).parquet(f"{work}/log")
+    logged = log.where(F.col("batch") == batch_id)
+    parts = [r.part for r in logged.select("part").distinct().collect()]
+    touched = logged.select(*keys).distinct()
+    fresh = compute(log.where(F.col("part").isin(parts)).drop("part", "batch").join(touched, keys, "left_semi"))
+    fresh.write.mode("overwrite").parquet(f"{work}/result/{folder}")
+    touched.write.mode("overwrite").parquet(f"{work}/touched/{folder}")
+
+
+def read_recomputed(spark: SparkSession, work: str, keys: list[str], schema: str) -> DataFrame:
+    """The current result of the stream that keeps it with :func:`recompute_touched`."""
+    result = StructType.fromDDL(schema)
+    if not hadoop_exists(spark, f"{work}/touched"):
+        return spark.createDataFrame([], result)
+    batch = StructField("batch", LongType())
+    touched = spark.read.schema(StructType([*(result[k] for k in keys), batch])).parquet(f"{work}/touched")
+    last = touched.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    rows = spark.read.schema(StructType([*result, batch])).parquet(f"{work}/result")
+    return rows.join(last, [*keys, "batch"], "left_semi").select(*result.names)
