@@ -223,28 +223,34 @@ def latest_detail_pages(details: DataFrame) -> DataFrame:
     return latest.join(counts, ["crawl_id", "url"]).select("crawl_id", "url", "fetched_at", "html", "fetches")
 
 
+# Keys with differing pages at their latest time that may be broadcast.
+BROADCAST_KEYS = 100_000
+
+
 def pick_current_pages(parsed: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """The current row per ``keys``: greatest ``fetched_at``, ties to the greater ``html`` (NULL lowest).
 
-    Only ``payload`` (say, parsed landmarks) leaves with the winner. The pick
-    shuffles a narrow projection (time, a 128-bit digest of the HTML, the
-    payload); whole pages cross the network only for keys where two distinct
-    pages share the latest time, which a plain max over (time, html) would do
-    for every page.
+    Only ``payload`` (say, parsed landmarks) leaves with the winner, in one
+    shuffle combined map-side. A first pass over times and HTML hashes finds the
+    keys where distinct pages share the latest time; only their HTML moves.
+    Rows with a NULL key are left out.
     """
     ensure_checkpoint_dir(parsed.sparkSession)
-    # Written once: the branches below all read it, so the pages are parsed once.
-    narrow = parsed.select(*keys, "fetched_at", F.md5("html").alias("_h"), *payload).checkpoint()
-    newest = narrow.groupBy(*keys).agg(F.max("fetched_at").alias("_mf"))
-    at_max = narrow.join(newest, keys).where(F.col("fetched_at") == F.col("_mf")).drop("_mf")
-    summary = at_max.groupBy(*keys).agg(F.count_distinct("_h").alias("_nd"), F.max("_h").alias("_only"))
-    unique = summary.where(F.col("_nd") <= 1).select(*keys, F.col("_only").alias("_win"))
-    tied_keys = summary.where(F.col("_nd") >= 2).select(*keys)
-    tied = parsed.select(*keys, "fetched_at", "html").join(tied_keys, keys, "left_semi")
-    resolved = latest_by_key(tied, keys, ["fetched_at", "html"], []).select(*keys, F.md5("html").alias("_win"))
-    winners = unique.unionByName(resolved)
-    picked = at_max.join(winners, keys).where(F.col("_h").eqNullSafe(F.col("_win")))
-    return picked.dropDuplicates(keys).select(*keys, "fetched_at", *payload)
+    parsed = parsed.dropna(subset=keys)
+    digest = F.xxhash64("html")
+    # The greatest and, through its complement, the least hash at the latest time.
+    ends = parsed.groupBy(*keys).agg(
+        F.max(F.struct("fetched_at", digest.alias("h"))).alias("high"), F.max(F.struct("fetched_at", F.bitwise_not(digest).alias("h"))).alias("low")
+    )
+    tied = ends.where(F.col("high.h") != F.bitwise_not("low.h")).select(*keys).checkpoint()
+    n = tied.count()
+    clear = latest_by_key(parsed, keys, ["fetched_at"], payload).select(*keys, "fetched_at", *payload)
+    if not n:
+        return clear
+    if n <= BROADCAST_KEYS:
+        tied = F.broadcast(tied)
+    resolved = latest_by_key(parsed.join(tied, keys, "left_semi"), keys, ["fetched_at", "html"], payload)
+    return clear.join(tied, keys, "left_anti").unionByName(resolved.select(*keys, "fetched_at", *payload))
 
 
 def current_detail_sections(details: DataFrame, sel: DetailSelectors = LISTING_DETAILS) -> DataFrame:

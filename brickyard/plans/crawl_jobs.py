@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.text import SITE_BASE, snapshot_name
 from brickyard.operators import pages as P
+from brickyard.operators.keyed import latest_by_key
 from brickyard.operators.model import request_body
 from brickyard.schemas import DETAIL_LABELS, MODEL_FIELDS
 from brickyard.sources.tables import read_table
@@ -69,9 +70,9 @@ def current_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def attach_detail_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each kept card with the fetch time of its crawl's current detail page and a match status."""
-    details = P.latest_detail_pages(detail_pages(spark, sf_dir)).select(
-        "crawl_id", "url", "fetched_at", F.col("html").isNotNull().alias("_readable")
-    )
+    # At equal times a readable page ranks above a NULL one, so the HTML itself need not move.
+    pages = detail_pages(spark, sf_dir).select("crawl_id", "url", "fetched_at", F.col("html").isNotNull().alias("_readable"))
+    details = latest_by_key(pages, ["crawl_id", "url"], ["fetched_at", "_readable"], [])
     joined = P.attach_detail_pages(kept_cards(spark, sf_dir), details)
     return joined.select("crawl_id", "page_num", "card_pos", "link", "fetched_at", "status")
 
