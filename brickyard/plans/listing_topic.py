@@ -75,11 +75,9 @@ def decode_listing_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reject_rows(envelopes: DataFrame) -> DataFrame:
-    """Rejected distinct messages with reason and raw text."""
-    decoded = decode_listings(
-        distinct_messages(envelopes), keep=[*MESSAGE_ID, "timestamp", "value"], fields=["link", "pictures"]
-    )
-    return rejected(decoded).select(
+    """Rejected distinct messages with reason and raw text; only rejects are shuffled to remove copies."""
+    decoded = decode_listings(envelopes, keep=[*MESSAGE_ID, "timestamp", "value"], fields=["link", "pictures"])
+    return distinct_messages(rejected(decoded)).select(
         *MESSAGE_ID,
         "timestamp",
         F.col(REJECT_REASON).alias("reason"),
@@ -156,9 +154,9 @@ def new_listings_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def listing_version_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per link: accepted messages, distinct payloads, first and last message time."""
-    ids = accepted_message_ids(listing_topic(spark, sf_dir), extra=["value"])
     # A 128-bit digest stands in for the payload bytes, so the shuffles move 16 bytes, not whole payloads.
-    digests = ids.select("link", "timestamp", F.unhex(F.md5("value")).alias("digest"))
+    digested = listing_topic(spark, sf_dir).withColumn("digest", F.unhex(F.md5("value")))
+    digests = accepted_message_ids(digested, extra=["digest"])
     per_payload = digests.groupBy("link", "digest").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
     )
@@ -197,14 +195,11 @@ def late_messages(spark: SparkSession, sf_dir: str, block: int = LATE_BLOCK) ->
 
 def repeated_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Producer retries: identical non-empty payload bytes at two or more distinct offsets."""
-    msgs = distinct_messages(listing_topic(spark, sf_dir).select(*MESSAGE_ID, "timestamp", "value"))
-    msgs = msgs.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    msgs = listing_topic(spark, sf_dir).where(F.length("value") > 0)
     _, record = parse_object(F.col("value").cast("string"), "link STRING")
-    keyed = msgs.select(
-        F.unhex(F.sha2("value", 256)).alias("digest"),
-        F.struct("timestamp", "partition", "offset").alias("pos"),
-        record["link"].alias("link"),
-    )
+    keyed = distinct_messages(
+        msgs.select(*MESSAGE_ID, "timestamp", F.unhex(F.sha2("value", 256)).alias("digest"), record["link"].alias("link"))
+    ).withColumn("pos", F.struct("timestamp", "partition", "offset"))
     groups = keyed.groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min("pos").alias("first"), F.any_value("link").alias("link")
     )
