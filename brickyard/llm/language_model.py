@@ -1,65 +1,58 @@
 """A hierarchical Pitman-Yor language model, trained on a corpus and used to score its texts.
 
-Tokens sit as customers in restaurants, one for each context. Every new table
-there is a customer of the restaurant of all words, the parent that the
-contexts share, whose own new tables are drawn evenly from the vocabulary and
-one more, unknown word. Seating is sampled by Gibbs sweeps, and the
-probabilities that the sweeps predict are averaged.
+Tokens sit as customers in restaurants, one for each context: the word before.
+Every new table there is a customer of the restaurant of all words, the parent
+that the contexts share, whose own new tables are drawn evenly from the
+vocabulary and one more, unknown word. Seating is sampled by Gibbs sweeps, and
+the probabilities that the sweeps predict are averaged.
 
-A context is the class of the word before: its last two bytes, hashed into
-:data:`CONTEXTS` classes. Endings tell languages and word forms apart, and
-their number does not grow with the corpus.
+Pairs of words, contexts and words are tables of their own, summed and joined
+by Spark, so what the model holds grows with the corpus and no task holds all
+of it. A pair seen once has one table whatever the sweep; only the others are
+seated anew.
 
 Tokens are runs of characters other than ASCII white space, with A-Z in lower
-case, and one end for each text, written as the empty word. A null text is
-empty and has its end alone.
+case, and one end for each text, written as the empty word; the first token
+follows an end. A null text is empty and has its end alone. Words are known by
+64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.llm.jaccard_join import LOWER, REMEMBERED_WORDS, WORD_HASH
 from brickyard.runtime import run_dir, ship_package
 
-CONTEXTS = 16
 # Sweeps whose predictions are averaged, after the first few are left out.
 SWEEPS, BURN_IN = 2, 1
 STRENGTH = 1.0
 SEED = 5
-# The most frequent words are looked up in each task; the others, none of them frequent, are joined.
-FREQUENT_WORDS = 50_000
-# Words in their contexts that a task counts before it passes the counts on.
-COUNTED = 400_000
-LOWER = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
+# Tokens that a task counts before it passes the counts on.
+COUNTED = 1 << 20
+MIX = np.int64(0x1E3779B97F4A7C15)
 
 
-class _Contexts(dict):
-    """The context that a word's last two bytes make for the next word."""
+def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each token of a text, and the token, as hashes."""
+    words = [b"", *text.encode().translate(LOWER).split(), b""] if text else [b"", b""]
+    if len(WORD_HASH) > REMEMBERED_WORDS:
+        WORD_HASH.clear()
+    hashes = np.fromiter(map(WORD_HASH.__getitem__, words), np.uint64, len(words)).view(np.int64)
+    return hashes[:-1], hashes[1:]
 
-    def __missing__(self, ending: bytes) -> int:
-        self[ending] = context = crc32(ending) % CONTEXTS
-        return context
 
-
-CONTEXT_OF = _Contexts()
-
-
-def tokens(text: str | None) -> tuple[list[bytes], list[int]]:
-    """The tokens of a text and the context of each; the first follows an end."""
-    words = [*text.encode().translate(LOWER).split(), b""] if text else [b""]
-    return words, [CONTEXT_OF[b""], *[CONTEXT_OF[w[-2:]] for w in words[:-1]]]
+def pair_counts(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs and how often each stands."""
+    _, at, n = np.unique((context ^ (context >> 29)) * MIX + word, return_index=True, return_counts=True)
+    return context[at], word[at], n
 
 
 def discount(once: int, twice: int) -> float:
@@ -85,196 +78,148 @@ def seat(customers: np.ndarray, parent: np.ndarray, tables: np.ndarray, d: float
     return taken
 
 
-class Totals(NamedTuple):
-    """What a sweep needs to know of all others: customers and tables by context, and of the restaurant of all words."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    word_customers: float
-    word_tables: float
-
-
-class Discounts(NamedTuple):
-    contexts: float
-    words: float
+def _seated(d: float, sweep: int):
+    """:func:`seat` for columns; store the result before it is used twice, as it is drawn anew each time."""
 
+    def draw(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        rng = np.random.default_rng([SEED, sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            customers, parent, tables = (column.to_numpy() for column in batch)
+            yield pd.Series(seat(customers, parent, tables, d, rng).astype(np.int64))
 
-class _Seating:
-    """One sweep over a batch of words: tables, and the probabilities that they predict."""
-
-    def __init__(self, batch: pa.RecordBatch, totals: Totals, d: Discounts, vocabulary: int, rng: np.random.Generator):
-        pairs = batch.column("pairs")
-        self.sizes = pairs.value_lengths().to_numpy(zero_copy_only=False)
-        flat = pairs.flatten()
-        self.context, n = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("context", "n"))
-        word = np.repeat(np.arange(len(batch)), self.sizes)
-        even = np.full(len(batch), 1 / (vocabulary + 1))
-        # The sampled tables of the contexts are the customers of the word; its chance there follows.
-        guess = np.bincount(word, n > 0, len(batch))
-        parent = self._chance(guess, guess > 0, totals.word_customers, totals.word_tables, d.words, even)
-        self.tables = seat(n, parent[word], totals.tables[self.context], d.contexts, rng)
-        self.customers = np.bincount(word, self.tables, len(batch)).astype(np.int64)
-        self.word_tables = seat(self.customers, even, np.full(len(batch), totals.word_tables), d.words, rng)
-        self.word_chance = self._chance(self.customers, self.word_tables, totals.word_customers, totals.word_tables, d.words, even)
-        at = self.context
-        self.chance = self._chance(n, self.tables, totals.customers[at], totals.tables[at], d.contexts, self.word_chance[word])
-
-    @staticmethod
-    def _chance(customers, tables, all_customers, all_tables, d: float, parent):
-        return (np.maximum(customers - d * tables, 0) + (STRENGTH + d * all_tables) * parent) / (STRENGTH + all_customers)
+    # Spark tells the kind of function by its hints, which must be objects here.
+    draw.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series, pd.Series]], "return": Iterator[pd.Series]}
+    return F.pandas_udf(draw, "long").asNondeterministic()
 
 
-def count_words(docs: DataFrame, text_col: str, training: Column) -> DataFrame:
-    """``(word, pairs)`` for every word of every text: the contexts it stands in, and how often in training rows."""
+def count_pairs(docs: DataFrame, text_col: str) -> DataFrame:
+    """``(context, word, n)``: how often each word follows each other."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: tuple[Counter, Counter] = Counter(), Counter()
+        held, size = [], 0
         for batch in batches:
-            for text, learnt in zip(batch["text"], batch["training"]):
-                counts[bool(learnt)].update(zip(*tokens(text)))
-                if sum(map(len, counts)) > COUNTED:
-                    yield _counted(*counts)
-                    counts = Counter(), Counter()
-        yield _counted(*counts)
+            for text in batch["text"]:
+                held.append(tokens(text))
+                size += len(held[-1][0])
+                if size > COUNTED:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
 
-    rows = docs.select(F.col(text_col).alias("text"), training.alias("training"))
-    # Counts are summed in the tasks already, so each word's rows move once and both groupings share the move.
-    moved = rows.mapInPandas(count, "word binary, context int, n long").repartition("word")
-    summed = moved.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    return summed.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("pairs"))
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("context", "word", "n"), pair_counts(*map(np.concatenate, zip(*held))))))
 
-
-def _counted(other: Counter, learnt: Counter) -> pd.DataFrame:
-    unseen = other.keys() - learnt.keys()
-    frame = pd.DataFrame([*learnt, *unseen], columns=["word", "context"])
-    return frame.assign(n=[*learnt.values(), *[0] * len(unseen)])
+    counts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "context long, word long, n long")
+    return counts.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 class Model(NamedTuple):
-    """``words``: ``(word, n, base, score, contexts, scores)``, log10 throughout; ``score`` holds before the ``back_off`` of contexts that the word was never seen in."""
+    """What a sum over sweeps needs to predict a word after another.
 
+    ``pairs``: ``(context, word, kept)``, the customers left after discounts;
+    ``contexts``: ``(context, customers, open_...)``, the weight of the parent in each sweep;
+    ``words``: ``(word, n, chance_...)``, the parent's probability in each sweep, with ``unknown`` for other words.
+    """
+
+    pairs: DataFrame
+    contexts: DataFrame
     words: DataFrame
-    back_off: list[float]
+    unknown: list[float]
+    vocabulary: int
     training_tokens: int
 
 
 def train(docs: DataFrame, text_col: str, training: Column) -> Model:
-    """Learn from the rows where ``training`` holds; the other rows only add their words to the table.
-
-    ``base`` is the log10 probability of plain counts, with a tenth of a token
-    added for each word and for all unknown ones.
-    """
+    """Learn from the rows where ``training`` holds."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     ship_package(spark)
-    count_words(docs, text_col, training).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
 
-    def seen(times: int) -> Column:
-        return F.size(F.filter("pairs", lambda p: p["n"] == times))
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
-    kinds = F.size(F.filter("pairs", lambda p: p["n"] > 0))
+    pairs = stored(count_pairs(docs.where(training), text_col), "pairs")
+    kinds = [F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count("*").alias("tables")]
+    contexts = stored(pairs.groupBy("context").agg(*kinds), "contexts")
+    # Tables of the contexts are the customers of the restaurant of all words.
+    words = stored(pairs.groupBy("word").agg(*kinds).withColumnRenamed("tables", "customers").withColumn("tables", F.lit(1).cast("long")), "words")
+    seen = pairs.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     found = words.agg(
-        F.count_if(F.col("n") > 0).alias("size"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.sum(seen(1)).alias("pairs_once"),
-        F.sum(seen(2)).alias("pairs_twice"), F.count_if(kinds == 1).alias("once"), F.count_if(kinds == 2).alias("twice"),
+        F.count("*").alias("size"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
+        F.count_if(F.col("customers") == 1).alias("once"), F.count_if(F.col("customers") == 2).alias("twice"),
     ).first()
-    d = Discounts(discount(found.pairs_once or 0, found.pairs_twice or 0), discount(found.once, found.twice))
-    vocabulary = found["size"]
-    held = words.select(F.explode("pairs").alias("p")).groupBy("p.context").agg(F.sum("p.n").alias("n"), F.count_if(F.col("p.n") > 0).alias("tables")).collect()
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for row in held:
-        customers[row.context], tables[row.context] = row.n, row.tables
-    totals = [Totals(customers, tables, tables.sum(), float(vocabulary))]
-
-    def seating(batch: pa.RecordBatch, sweep: int, number: int) -> _Seating:
-        rng = np.random.default_rng([SEED, sweep, TaskContext.get().partitionId(), number])
-        return _Seating(batch, totals[sweep], d, vocabulary, rng)
-
-    def sweep_totals(sweep: int):
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(CONTEXTS + 2)
-            for number, batch in enumerate(batches):
-                s = seating(batch, sweep, number)
-                sums[:CONTEXTS] += np.bincount(s.context, s.tables, CONTEXTS)
-                sums[CONTEXTS:] += s.customers.sum(), s.word_tables.sum()
-            yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(sums)), pa.int32()), "tables": pa.array(sums)})
-
-        return add_up
-
-    for sweep in range(SWEEPS + BURN_IN - 1):
-        parts = words.select("pairs").mapInArrow(sweep_totals(sweep), "place int, tables double").groupBy("place").agg(F.sum("tables"))
-        sums = np.zeros(CONTEXTS + 2)
-        for place, n in parts.collect():
-            sums[place] = n
-        totals.append(Totals(customers, sums[:CONTEXTS], *sums[CONTEXTS:].tolist()))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            sweeps = [seating(batch, sweep, number) for sweep in range(BURN_IN, BURN_IN + SWEEPS)]
-            offsets = pa.array(np.concatenate([[0], np.cumsum(sweeps[0].sizes)]), pa.int32())
-            scores = np.log10(sum(s.chance for s in sweeps) / SWEEPS)
-            yield pa.RecordBatch.from_pydict({
-                "word": batch.column("word"),
-                "n": batch.column("n"),
-                "score": pa.array(np.log10(sum(s.word_chance for s in sweeps) / SWEEPS)),
-                "contexts": pa.ListArray.from_arrays(offsets, pa.array(sweeps[0].context, pa.int32())),
-                "scores": pa.ListArray.from_arrays(offsets, pa.array(scores, pa.float32())),
-            })
-
-    words.mapInArrow(predict, "word binary, n long, score double, contexts array<int>, scores array<float>").write.parquet(f"{folder}/model")
-    base = F.log10((F.col("n") + 0.1) / (found.tokens + 0.1 * (vocabulary + 1)))
-    back_off = np.mean([(STRENGTH + d.contexts * t.tables) / (STRENGTH + customers) for t in totals[BURN_IN:]], axis=0)
-    return Model(spark.read.parquet(f"{folder}/model").withColumn("base", base), np.log10(back_off).tolist(), int(found.tokens))
+    d, d_words = discount(seen.once, seen.twice), discount(found.once, found.twice)
+    even = 1 / (found.size + 1)
+
+    def new_word(customers: int, tables: int) -> float:
+        return (STRENGTH + d_words * tables) * even / (STRENGTH + customers)
+
+    def chance(customers: int, tables: int) -> Column:
+        return (F.col("customers") - d_words * F.col("tables")) / (STRENGTH + customers) + new_word(customers, tables)
+
+    all_customers, all_tables, unknown = found.customers, found.size, []
+    repeated = pairs.where("n > 1").withColumn("kept", F.lit(0.0))
+    for sweep in range(BURN_IN + SWEEPS):
+        parents = words.select("word", chance(all_customers, all_tables).alias("parent"))
+        given = repeated.join(contexts.select("context", F.col("tables").alias("all_tables")), "context").join(parents, "word")
+        drawn = stored(given.select("context", "word", "n", "kept", _seated(d, sweep)("n", "parent", "all_tables").alias("own")), f"pairs-{sweep}")
+
+        more = F.col("once") + F.coalesce("own", F.lit(0))
+        contexts = stored(contexts.join(drawn.groupBy("context").agg(F.sum("own").alias("own")), "context", "left").withColumn("tables", more).drop("own"), f"contexts-{sweep}")
+        served = words.join(drawn.groupBy("word").agg(F.sum("own").alias("own")), "word", "left").withColumn("customers", more).drop("own")
+        seated = _seated(d_words, sweep)("customers", F.lit(even), F.lit(all_tables))
+        words = stored(served.withColumn("tables", seated), f"words-{sweep}")
+        all_customers, all_tables = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+
+        predicts = sweep >= BURN_IN
+        repeated = drawn.select("context", "word", "n", (F.col("kept") + (F.col("n") - d * F.col("own") if predicts else 0.0)).alias("kept"))
+        if predicts:
+            contexts = contexts.withColumn(f"open_{len(unknown)}", STRENGTH + d * F.col("tables"))
+            words = words.withColumn(f"chance_{len(unknown)}", chance(all_customers, all_tables))
+            unknown.append(new_word(all_customers, all_tables))
+
+    once = pairs.where("n = 1").select("context", "word", F.lit(SWEEPS * (1 - d)).alias("kept"))
+    return Model(
+        once.union(repeated.select("context", "word", "kept")),
+        contexts.drop("once", "tables").withColumnRenamed("n", "customers"),
+        words.drop("once", "customers", "tables"),
+        unknown, found.size, int(found.tokens),
+    )
 
 
 def score_texts(docs: DataFrame, text_col: str, model: Model) -> DataFrame:
-    """``row`` (the input row but for its text), ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row of ``docs``."""
+    """``row`` (the input row but for its text), ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row of ``docs``.
+
+    Scores are log10 probabilities. ``base_score`` is that of plain counts,
+    with a tenth of a token added for each word and for all unknown ones.
+    """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "scores")
-    # Words above the count of the last frequent one: as many as that at most, found without moving the words.
-    least = model.words.select("n").orderBy(F.desc("n")).limit(FREQUENT_WORDS).agg(F.min("n")).first()[0] or 0
-    top = model.words.where(F.col("n") > least).toArrow().combine_chunks()
-    sizes, contexts, scores = pc.list_value_length(top["contexts"]), pc.list_flatten(top["contexts"]), pc.list_flatten(top["scores"])
-    places = np.repeat(np.arange(len(top)), sizes.to_numpy()) * CONTEXTS + contexts.to_numpy()
-    numbers = np.column_stack([top[c].to_numpy() for c in ("n", "base", "score")])
-    shared = spark.sparkContext.broadcast((top["word"].to_pylist(), numbers, places.astype(np.int32), scores.to_numpy(), model.back_off))
-
-    def add_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words, values, seen, scores, back_off = shared.value
-        number = {w: i for i, w in enumerate(words)}
-        known, base = np.append(values[:, 0] > 0, False), np.append(values[:, 1], 0.0)
-        table = np.append((values[:, 2:] + np.array(back_off)).astype(np.float32).ravel(), np.zeros(CONTEXTS, np.float32))
-        table[seen] = scores
-        other = len(words)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                found, contexts = tokens(text)
-                at = np.fromiter(map(number.get, found, repeat(other)), np.int64, len(found))
-                rare = Counter((found[i], contexts[i]) for i in np.flatnonzero(at == other).tolist())
-                total = table[at * CONTEXTS + np.array(contexts)].sum(dtype=float)
-                rows.append((len(found), int(known[at].sum()), base[at].sum(), total, [w for w, _ in rare], [c for _, c in rare], list(rare.values())))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "word", "context", "times"])
-
-    sums = F.pandas_udf(add_up, "n_tokens long, n_known long, base_score double, score double, word array<binary>, context array<int>, times array<long>")
+    ship_package(spark)
+
+    def count(texts: pd.Series) -> pd.DataFrame:
+        rows = [pair_counts(*tokens(text)) for text in texts]
+        return pd.DataFrame([(int(n.sum()), context, word, n) for context, word, n in rows], columns=["n_tokens", "context", "word", "times"])
+
+    count.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
+    counts = F.pandas_udf(count, "n_tokens long, context array<long>, word array<long>, times array<long>")
     kept = F.struct(*[c for c in docs.columns if c != text_col]).alias("row")
-    docs.select(kept, sums(F.col(text_col)).alias("sums")).select("row", "sums.*", F.monotonically_increasing_id().alias("id")).write.parquet(f"{folder}/frequent")
-    rows = spark.read.parquet(f"{folder}/frequent")
-
-    rare = rows.select("id", F.explode(F.arrays_zip("word", "context", "times")).alias("r")).select("id", "r.*")
-    unseen = F.get(F.lit(model.back_off), F.col("context"))
-    own = F.get("scores", (F.array_position("contexts", F.col("context")) - 1).cast("int"))
-    rest = rare.join(model.words, "word").groupBy("id").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("k"),
-        F.sum(F.col("times") * F.col("base")).alias("b"),
-        F.sum(F.col("times") * F.coalesce(own.cast("double"), F.col("score") + unseen)).alias("s"),
-    )
-    joined = rows.drop("word", "context", "times").join(rest, "id", "left")
-    return joined.select(
-        "row",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("k", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("b", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("s", F.lit(0.0))).alias("score"),
+    docs.select(kept, counts(F.col(text_col)).alias("counts")).select("row", "counts.*", F.monotonically_increasing_id().alias("id")).write.parquet(f"{folder}/counts")
+    rows = spark.read.parquet(f"{folder}/counts")
+    held = rows.select("id", F.explode(F.arrays_zip("context", "word", "times")).alias("p")).select("id", "p.*")
+
+    # Each pair is looked up once, however many texts hold it.
+    asked = held.select("context", "word").distinct()
+    known = asked.join(model.pairs, ["context", "word"], "left").join(model.contexts, "context", "left").join(model.words, "word", "left")
+    parent = sum(F.coalesce(f"open_{i}", F.lit(STRENGTH)) * F.coalesce(f"chance_{i}", F.lit(p)) for i, p in enumerate(model.unknown))
+    chance = (F.coalesce("kept", F.lit(0.0)) + parent) / (SWEEPS * (STRENGTH + F.coalesce("customers", F.lit(0))))
+    n = F.coalesce("n", F.lit(0))
+    base = F.log10((n + 0.1) / (model.training_tokens + 0.1 * (model.vocabulary + 1)))
+    scores = known.select("context", "word", (n > 0).cast("long").alias("known"), base.alias("base"), F.log10(chance).alias("score"))
+    sums = held.join(scores, ["context", "word"]).groupBy("id").agg(
+        F.sum(F.col("times") * F.col("known")).alias("n_known"), F.sum(F.col("times") * F.col("base")).alias("base_score"), F.sum(F.col("times") * F.col("score")).alias("score")
     )
+    return rows.select("id", "row", "n_tokens").join(sums, "id").drop("id")
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

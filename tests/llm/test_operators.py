@@ -214,6 +214,17 @@ def test_language_model_counts_and_beats_plain_counts(docs, texts, empty):
     assert language_model.score_texts(docs, "text", nothing).count() == docs.count()
 
 
+def test_language_model_learns_what_follows_each_word(spark):
+    rng = random.Random(3)
+    # Made-up words that end alike; each decides the next.
+    rows = [(i, " ".join(f"word{k}ing next{k}" for k in rng.choices(range(60), k=50))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "id int, text string")
+    held = F.col("id") % 5 == 0
+    model = language_model.train(docs, "text", ~held)
+    scored = language_model.score_texts(docs.where(held), "text", model).collect()
+    assert len(scored) == 12 and sum(r.score for r in scored) > 0.65 * sum(r.base_score for r in scored)
+
+
 def test_pages_lose_what_their_host_repeats(spark):
     # Made-up pages; the box has no telling name and never changes.
     page = '<nav>Menu {0}</nav><div class="x1">Always &amp; the same</div><div class="x2"><p>Story <b>n</b>o {0}<p>goes on</div><aside>more</aside><script>"</p>"</script>'
