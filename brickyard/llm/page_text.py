@@ -3,8 +3,9 @@
 Pages of one host are built from one template. Each page is reduced to the tree
 of its containers, and simple tree matching aligns these trees, page by page,
 into one tree for the host. Containers whose text stays the same while the page
-around them changes are template; the others are slots that hold content. The
-host's wrapper lists what to leave out, and each page is read through it.
+around them changes are template if pages with different articles hold them; the
+others are slots that hold content. The host's wrapper keeps both, so that pages
+align with it, and each page is read without what equals the template.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and comments are
 left out by their tags, classes and ids too, because they often change from
@@ -37,8 +38,8 @@ LEFT_OUT_NAMES = frozenset(
     "navbar navigation newsletter notice pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLES = ("article", "main")
-# Pages of a host that must agree before a container counts as template.
-LEAST_PAGES = 4
+# Different articles of a host whose pages must agree before a container counts as template.
+LEAST_ARTICLES = 4
 
 
 def _names(el: Element) -> set[str]:
@@ -53,15 +54,19 @@ def _left_out(el: Element, in_article: bool) -> bool:
 
 
 class Node:
-    """A container in a page or template: ``text`` is a hash of its text, or None where pages differ."""
+    """A container in a page or template.
 
-    __slots__ = ("label", "pages", "text", "children", "element")
+    ``text`` is a hash of its text, or None where pages differ; ``articles``
+    are hashes of the articles around it, the least few of them.
+    """
 
-    def __init__(self, label: str, pages: int, text: int | None, children: list["Node"], element: Element | None = None):
-        self.label, self.pages, self.text, self.children, self.element = label, pages, text, children, element
+    __slots__ = ("label", "articles", "text", "children", "element")
+
+    def __init__(self, label: str, articles: list[int], text: int | None, children: list["Node"], element: Element | None = None):
+        self.label, self.articles, self.text, self.children, self.element = label, articles, text, children, element
 
     def packed(self) -> list:
-        return [self.label, self.pages, self.text, [c.packed() for c in self.children]]
+        return [self.label, self.articles, self.text, [c.packed() for c in self.children]]
 
     @staticmethod
     def unpacked(stored: list) -> "Node":
@@ -72,8 +77,8 @@ class Node:
 DEEPEST = 12
 
 
-def outline(el: Element, depth: int = 0) -> Node:
-    """The tree of containers below an element."""
+def outline(el: Element, articles: list[int], depth: int = 0) -> Node:
+    """The tree of containers below an element of a page with these articles."""
     inner, stack = [], [el]
     while depth < DEEPEST and stack:
         for child in reversed(stack.pop().children):
@@ -81,7 +86,7 @@ def outline(el: Element, depth: int = 0) -> Node:
                 (inner if child.tag in CONTAINERS else stack).append(child)
     inner.sort(key=lambda e: e.start)
     label = f"{el.tag}.{el.attrs.get('class') or ''}"
-    return Node(label, 1, crc32(" ".join(el.text().split()).encode()), [outline(e, depth + 1) for e in inner], el)
+    return Node(label, articles, crc32(" ".join(el.text().split()).encode()), [outline(e, articles, depth + 1) for e in inner], el)
 
 
 def matched(left: list[Node], right: list[Node]) -> list[tuple[int, int]]:
@@ -104,7 +109,8 @@ def matched(left: list[Node], right: list[Node]) -> list[tuple[int, int]]:
 
 
 def _matching(a: Node, b: Node) -> int:
-    return 1 + sum(_matching(a.children[i], b.children[j]) for i, j in matched(a.children, b.children))
+    same = a.text is not None and a.text == b.text
+    return 1 + same + sum(_matching(a.children[i], b.children[j]) for i, j in matched(a.children, b.children))
 
 
 def merged(a: Node, b: Node) -> Node:
@@ -115,28 +121,31 @@ def merged(a: Node, b: Node) -> Node:
         if k < len(a.children):
             children.append(merged(a.children[k], b.children[l]))
         i, j = k + 1, l + 1
-    return Node(a.label, a.pages + b.pages, a.text if a.text == b.text else None, children)
+    return Node(a.label, sorted({*a.articles, *b.articles})[:LEAST_ARTICLES], a.text if a.text == b.text else None, children)
 
 
 def wrapper(tree: Node) -> Node | None:
-    """The template of a host: only containers whose text never changes while their parent's does, and the way to them."""
-    kept = []
+    """The template of a host: containers whose text never changes while their parent's does, and slots in place of the others."""
+    kept, any_constant = [], False
     for child in tree.children:
-        constant = tree.text is None and child.text is not None and child.pages >= LEAST_PAGES
+        constant = tree.text is None and child.text is not None and len(child.articles) >= LEAST_ARTICLES
         if constant and child.label.split(".")[0] not in ARTICLES:
-            kept.append(Node(child.label, 0, 0, []))
-        elif found := wrapper(child):
-            kept.append(found)
-    return Node(tree.label, 0, None, kept) if kept else None
+            kept.append(Node(child.label, [], child.text, []))
+        else:
+            inner = wrapper(child)
+            constant = inner is not None
+            kept.append(inner or Node(child.label, [], None, []))
+        any_constant |= constant
+    return Node(tree.label, [], None, kept) if any_constant else None
 
 
 def _template_elements(page: Node, template: Node) -> Iterator[int]:
-    """The elements of a page that align with the template's constant containers."""
+    """The elements of a page that align with the template's constant containers and hold the same text."""
     for i, j in matched(page.children, template.children):
-        if template.children[j].text is not None:
-            yield id(page.children[i].element)
-        else:
+        if template.children[j].text is None:
             yield from _template_elements(page.children[i], template.children[j])
+        elif template.children[j].text == page.children[i].text:
+            yield id(page.children[i].element)
 
 
 def _tree(html: str | None) -> Element:
@@ -147,7 +156,10 @@ def _tree(html: str | None) -> Element:
 def main_text(html: str | None, template: Node | None = None) -> str:
     """The article of a page, its blocks joined by single spaces."""
     body = _tree(html)
-    constant = set(_template_elements(outline(body), template)) if template else set()
+    return _article(body, set(_template_elements(outline(body, []), template)) if template else set())
+
+
+def _article(body: Element, constant: set[int]) -> str:
     for tag in ARTICLES:
         if found := [el for el in body.iter() if el.tag == tag]:
             outer = [el for el in found if not any(p.start < el.start and el.end <= p.end for p in found if p is not el)]
@@ -176,7 +188,8 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for host, html in zip(batch["host"], batch["html"]):
             if html:
-                page = outline(_tree(html))
+                body = _tree(html)
+                page = outline(body, [crc32(_article(body, set()).encode())])
                 trees[host] = merged(trees[host], page) if host in trees else page
     yield pd.DataFrame([(h, json.dumps(t.packed())) for h, t in trees.items()], columns=["host", "tree"])
 

@@ -233,6 +233,15 @@ def test_pages_lose_what_their_host_repeats(spark):
     assert got == {i: f"Story no {i} goes on" for i in range(6)} | {6: "", 7: "T a b", 8: "plain < text"}
 
 
+def test_templates_leave_articles_whole(spark):
+    # Made-up pages: on one host a story and a notice look alike; on the other, copies of one article share a section.
+    rows = [(i, "http://a.example/p", f"<body><div>Story {i}</div><div>fixed words</div></body>") for i in range(6)]
+    rows += [(i, "http://b.example/p", f"<div>Page {i}</div><article><section>Text {i}</section></article>") for i in range(6, 12)]
+    rows += [(i, "http://b.example/p", f"<div>Page {i}</div><article><section>One text</section><section>Its end</section></article>") for i in range(12, 17)]
+    got = {r.row.id: r.text for r in page_text.extract(spark.createDataFrame(rows, "id int, url string, html string"), "url", "html").collect()}
+    assert got == {i: f"Story {i}" for i in range(6)} | {i: f"Text {i}" for i in range(6, 12)} | {i: "One text Its end" for i in range(12, 17)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     import corpus_pipeline
 
