@@ -37,20 +37,28 @@ LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Whole names of such containers inside an article, where single words may describe its own parts.
+LEFT_OUT_IN_ARTICLES = LEFT_OUT_NAMES - {"header", "banner"} | frozenset(
+    "ad-slot comments-area disqus_thread newsletter-signup related-articles related-posts share-buttons sharing-buttons social-links social-share".split()
+)
 ARTICLES = ("article", "main")
+# The ids of these are often made from titles.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 p section".split())
 # Different articles of a host whose pages must agree before a container counts as template.
 LEAST_ARTICLES = 4
 
 
-def _names(el: Element) -> set[str]:
-    given = f"{el.attrs.get('class') or ''} {el.attrs.get('id') or ''}".lower()
-    return set(re.split(r"[^a-z]+", given))
+def _named_left_out(el: Element, in_article: bool) -> bool:
+    names = f"{el.attrs.get('class') or ''} {'' if el.tag in TITLED else el.attrs.get('id') or ''}".lower()
+    if in_article:
+        return not LEFT_OUT_IN_ARTICLES.isdisjoint(names.split())
+    return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def _left_out(el: Element, in_article: bool) -> bool:
     if el.tag == "header":
         return not in_article
-    return el.tag in LEFT_OUT or (el.tag not in ARTICLES and el.tag != "body" and el.tag not in INLINE and bool(_names(el) & LEFT_OUT_NAMES))
+    return el.tag in LEFT_OUT or (el.tag not in ARTICLES and el.tag != "body" and el.tag not in INLINE and _named_left_out(el, in_article))
 
 
 class Node:

@@ -242,6 +242,13 @@ def test_templates_leave_articles_whole(spark):
     assert got == {i: f"Story {i}" for i in range(6)} | {i: f"Text {i}" for i in range(6, 12)} | {i: "One text Its end" for i in range(12, 17)}
 
 
+def test_names_made_from_titles_stay_in_articles():
+    # A made-up page.
+    parts = '<div class="post-header">Title</div><h2 id="related-work">Work</h2><section id="social-impact">Impact</section><div class="box share">Share</div>'
+    assert page_text.main_text(f"<article>{parts}</article>") == "Title Work Impact"
+    assert page_text.main_text('<h2 id="related-work">Work</h2><div id="site-footer">Foot</div>') == "Work"
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     import corpus_pipeline
 
