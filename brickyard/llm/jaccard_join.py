@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from brickyard.operators.graph import linked_components
 from brickyard.runtime import run_dir, ship_package
 
-# Sets in one band differ in size by this factor at most.
+# Sets in one band differ in size by about this factor at most.
 BAND = 1.5
 SECTIONS = 3
 # Shingles in one block of a large cluster, and in one group of small clusters.
@@ -71,18 +71,18 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=None)
-def band(size: int) -> int:
-    """The largest size in the band of ``size``."""
-    top = 1
-    while top < size:
-        top = int(top * BAND) + 1
-    return top
+def bands(size: int, largest: int, factor: float) -> tuple[int, ...]:
+    """The largest size in each band from that of ``size`` to that of ``largest``."""
+    tops = [1]
+    while tops[-1] < largest:
+        tops.append(int(tops[-1] * factor) + 1)
+    return tuple(top for top in tops if top >= size)
 
 
-def signatures(items: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures for the set's own band, and for the next where a similar larger set may stand there."""
+def signatures(items: np.ndarray, percent: int, factor: float = BAND) -> np.ndarray:
+    """Signatures for the set's own band, and for all others where a similar larger set may stand."""
     out = [np.zeros(0, np.uint64)]
-    for top in {band(len(items)), band(len(items) * 100 // percent)}:
+    for top in bands(len(items), len(items) * 100 // percent, factor):
         differ = 2 * top * (100 - percent) // (100 + percent)
         if not differ or not len(items):
             continue  # only equal sets are similar, and those are found without signatures

@@ -110,6 +110,15 @@ def test_one_of_each_group_stays(docs, texts, empty):
     assert jaccard_join.one_of_each_group(empty, "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize(("small", "large", "percent"), [(11, 18, 60), (11, 12, 60), (4, 5, 50), (40, 50, 80)])
+def test_similar_sets_share_a_signature_whatever_their_sizes(small, large, percent):
+    rng = np.random.default_rng(1)
+    for _ in range(50):
+        items = rng.integers(0, 1 << 63, large, np.uint64)
+        for factor in (1.1, 1.5):
+            assert np.intersect1d(*[jaccard_join.signatures(np.sort(s), percent, factor) for s in (items[:small], items)]).size
+
+
 def test_a_large_cluster_is_compared_in_blocks(spark, monkeypatch):
     base = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join([*base, f"end{i}"])) for i in range(40)]
