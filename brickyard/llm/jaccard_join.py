@@ -101,7 +101,7 @@ def signatures(items: np.ndarray, percent: int, factor: float = BAND) -> np.ndar
     return np.concatenate(out)
 
 
-def _describe(width: int, percent: int):
+def _describe(width: int, percent: int, factor: float):
     """Size, identity and signatures of each text's set; signatures only for the first of equal sets in a task."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +113,7 @@ def _describe(width: int, percent: int):
                 name = int(_mix(np.array([_mix(items).sum() + np.uint64(len(items))], np.uint64)).view(np.int64)[0])
                 sizes.append(len(items))
                 names.append(name)
-                signed.append(None if name in known else signatures(items, percent).view(np.int64))
+                signed.append(None if name in known else signatures(items, percent, factor).view(np.int64))
                 known.add(name)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"),
@@ -175,12 +175,13 @@ def _compare(width: int, percent: int):
     return compare
 
 
-def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80, factor: float = BAND) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links, text_hash)`` for every row.
 
     Rows link when their sets' intersection is at least ``percent`` of the
     union. ``component_id`` is the least id that links reach, ``n_links`` the
-    number of rows that the row links with.
+    number of rows that the row links with. Size bands of a smaller ``factor``
+    make more signatures but fewer sets to compare, and the same links.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "similar")
     ship_package(spark)
@@ -191,7 +192,7 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(_describe(width, percent), f"doc_id {id_type}, text_hash long, size long, name long, signatures array<long>"), "sets")
+    sets = stored(texts.mapInArrow(_describe(width, percent, factor), f"doc_id {id_type}, text_hash long, size long, name long, signatures array<long>"), "sets")
 
     signed = sets.select("name", F.explode("signatures").alias("signature")).repartition("signature")
     firsts = signed.groupBy("signature").agg(F.min("name").alias("first"), F.max("name").alias("last")).where(F.col("first") != F.col("last"))
@@ -234,13 +235,13 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
     )
 
 
-def one_of_each_group(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
+def one_of_each_group(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80, factor: float = BAND) -> DataFrame:
     """``docs`` with one row left of each group of linked rows: the one with the least id, and the least text among equal ids.
 
     Rows without words link with nothing and stay.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "groups")
-    similar_documents(docs, id_col, text_col, width, percent).where(F.col("n_links") > 0).write.parquet(f"{folder}/linked")
+    similar_documents(docs, id_col, text_col, width, percent, factor).where(F.col("n_links") > 0).write.parquet(f"{folder}/linked")
     linked = spark.read.parquet(f"{folder}/linked").withColumn("key", F.xxhash64("doc_id", "text_hash"))
     first = linked.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash", "key")).alias("first"))
     chosen = linked.select("key").distinct().join(first.select(F.col("first.key").alias("key"), F.lit(True).alias("chosen")), "key", "left")

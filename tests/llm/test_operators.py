@@ -119,6 +119,15 @@ def test_similar_sets_share_a_signature_whatever_their_sizes(small, large, perce
             assert np.intersect1d(*[jaccard_join.signatures(np.sort(s), percent, factor) for s in (items[:small], items)]).size
 
 
+def test_corpus_loses_copies_with_passages_added(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(480)]
+    # Of five-word shingles 0.832 are common, of three-word ones 0.833.
+    docs = spark.createDataFrame([(1, " ".join(words[:400])), (2, " ".join(words))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [1]
+
+
 def test_a_large_cluster_is_compared_in_blocks(spark, monkeypatch):
     base = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join([*base, f"end{i}"])) for i in range(40)]
