@@ -183,6 +183,11 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
     number of rows that the row links with. Size bands of a smaller ``factor``
     make more signatures but fewer sets to compare, and the same links.
     """
+    return _linked(docs, id_col, text_col, width, percent, factor).drop("component")
+
+
+def _linked(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int, factor: float) -> DataFrame:
+    """:func:`similar_documents` with ``component``, which tells groups apart where ids are null or repeated."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "similar")
     ship_package(spark)
 
@@ -225,13 +230,14 @@ def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int =
         "name", F.coalesce("component", "name").alias("component"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.col("at.doc_id").alias("least")
     )
     least = ends.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = ends.join(least, "component").select("name", "component_id", "n_links")
+    found = ends.join(least, "component").select("name", "component", "component_id", "n_links")
     return sets.join(found, "name", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "text_hash",
+        "component",
     )
 
 
@@ -241,9 +247,9 @@ def one_of_each_group(docs: DataFrame, id_col: str, text_col: str, width: int =
     Rows without words link with nothing and stay.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "groups")
-    similar_documents(docs, id_col, text_col, width, percent, factor).where(F.col("n_links") > 0).write.parquet(f"{folder}/linked")
+    _linked(docs, id_col, text_col, width, percent, factor).where(F.col("n_links") > 0).write.parquet(f"{folder}/linked")
     linked = spark.read.parquet(f"{folder}/linked").withColumn("key", F.xxhash64("doc_id", "text_hash"))
-    first = linked.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash", "key")).alias("first"))
+    first = linked.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash", "key")).alias("first"))
     chosen = linked.select("key").distinct().join(first.select(F.col("first.key").alias("key"), F.lit(True).alias("chosen")), "key", "left")
 
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, F.xxhash64(text_col)).alias("key"))

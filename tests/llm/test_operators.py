@@ -128,6 +128,12 @@ def test_corpus_loses_copies_with_passages_added(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [1]
 
 
+def test_groups_with_null_or_repeated_ids_stay_apart(spark):
+    rows = [(1, "a a b"), (2, "a a b"), (1, "c d e"), (3, "c d e"), *[(None, t) for t in ("f g h", "f g h", "i j k", "i j k")]]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()
+    assert sorted(r.text for r in kept) == ["a a b", "c d e", "f g h", "i j k"]
+
+
 def test_a_large_cluster_is_compared_in_blocks(spark, monkeypatch):
     base = [f"w{i}" for i in range(60)]
     rows = [(i, " ".join([*base, f"end{i}"])) for i in range(40)]
