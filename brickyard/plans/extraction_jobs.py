@@ -18,7 +18,7 @@ from brickyard.plans.crawl_jobs import build_model_prompts, crawls, detail_pages
 from brickyard.plans.listing_topic import LISTING_TOPIC
 from brickyard.runtime import ensure_checkpoint_dir, run_dir, ship_package
 from brickyard.schemas import DETAIL_LABELS, LISTING_DDL, LISTING_FIELDS, MODEL_FIELDS
-from brickyard.sinks.snapshot import read_snapshots, write_snapshots
+from brickyard.sinks.snapshot import read_snapshots, write_empty_snapshots, write_snapshots
 from brickyard.sinks.topic import encode_messages, write_topic
 from brickyard.sources.tables import read_table
 from brickyard.sources.topic import TopicSource
@@ -61,13 +61,16 @@ def crawl_records(spark: SparkSession, sf_dir: str, compat: bool = False) -> Dat
 def save_crawls(spark: SparkSession, sf_dir: str, records: DataFrame, work: str) -> DataFrame:
     """Save each crawl's records under its snapshot name, and failed cards with their reason under ``work/rejects``.
 
-    Snapshots keep duplicates; each crawl with records gets a folder
-    ``snapshot=<dd-MM-yyyy_HH-mm-ss>`` of UTF-8 JSON Lines.
+    Snapshots keep duplicates; each crawl gets a folder
+    ``snapshot=<dd-MM-yyyy_HH-mm-ss>`` of UTF-8 JSON Lines, with ``[]`` alone
+    where it has no records.
     """
     records.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{work}/rejects")
     good = records.where(F.col("reject_reason").isNull())
-    named = good.join(crawls(spark, sf_dir).select("crawl_id", "started_at"), "crawl_id")
+    started = crawls(spark, sf_dir).select("crawl_id", "started_at")
+    named = good.join(started, "crawl_id")
     write_snapshots(named, f"{work}/snapshots", snapshot_name(F.col("started_at")), [*CARD_POSITION, *LISTING_FIELDS])
+    write_empty_snapshots(started.join(good, "crawl_id", "left_anti"), f"{work}/snapshots", snapshot_name(F.col("started_at")))
     return read_snapshots(spark, f"{work}/snapshots", f"crawl_id BIGINT, page_num INT, card_pos INT, {LISTING_DDL}, snapshot STRING")
 
 

@@ -9,6 +9,7 @@ task; the reader also accepts single JSON array files, and ``[]`` reads as no ro
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_snapshots(records: DataFrame, path: str, name: Column, columns: list[str]) -> None:
@@ -16,6 +17,11 @@ def write_snapshots(records: DataFrame, path: str, name: Column, columns: list[s
     records.select(name.alias("snapshot"), *columns).write.mode("overwrite").partitionBy("snapshot").json(path)
 
 
+def write_empty_snapshots(crawls: DataFrame, path: str, name: Column) -> None:
+    """Add a snapshot holding ``[]`` under ``path/snapshot=<name>`` for every row of ``crawls``."""
+    crawls.select(name.alias("snapshot"), F.lit("[]").alias("value")).write.mode("append").partitionBy("snapshot").text(path)
+
+
 def read_snapshots(spark: SparkSession, path: str, schema: str, arrays: bool = False) -> DataFrame:
     """Read snapshot records with an explicit schema; ``arrays=True`` reads files holding one JSON array each."""
     reader = spark.read.schema(schema)

@@ -22,3 +22,11 @@ def test_unanswered_pages_get_attributes(spark, data_dir):
     out = jobs.attribute_extractor(spark, f"{data_dir}/sf0.01").toPandas()
     assert len(out) and not out.duplicated(["crawl_id", "url", "fetched_at"]).any()
     assert out[MODEL_FIELDS].notna().all(axis=None) and (out.holdout_accuracy > 0.8).all()
+
+
+def test_crawls_without_records_leave_an_empty_snapshot(spark, data_dir, tmp_path):
+    records = spark.createDataFrame([], jobs.merged_records(spark, f"{data_dir}/sf0.01").schema)
+    assert jobs.save_crawls(spark, f"{data_dir}/sf0.01", records, str(tmp_path)).count() == 0
+    started = pd.read_parquet(f"{data_dir}/sf0.01/crawls.parquet").started_at
+    folders = {p.name for p in (tmp_path / "snapshots").glob("snapshot=*")}
+    assert len(started) and set(started.dropna().dt.strftime("snapshot=%d-%m-%Y_%H-%M-%S")) <= folders
