@@ -81,3 +81,27 @@ def with_parsed_object(df: DataFrame, text: Column, struct_ddl: str, keep: list[
     staged = df.select(*keep, F.inline_outer(F.array(F.struct(_read(text, fields).alias("_read")))))
     is_object, record = _verdict(F.col("_read"), fields)
     return staged.select(*keep, is_object.alias("_is_object"), record.alias("_record"))
+
+
+# A JSON string, and the same with the mark that array_elements() sets.
+ANY_STRING = r'"((?:[^"\\]|\\.)*+)"'
+MARKED_STRING = r'"~((?:[^"\\]|\\.)*+)"'
+
+
+def array_elements(text: Column) -> Column:
+    """The elements of ``text`` as JSON texts in order, or NULL when it isn't exactly one strict JSON array.
+
+    An element that is an object keeps its text, repeated keys included, with
+    numbers and booleans in quotes, ready for :func:`parse_object`. Any other
+    element is NULL. Every string gets a mark first, so that a string which
+    looks like an object isn't taken for one.
+    """
+    end = F.xxhash64(text).cast("string")
+    quoted = F.regexp_replace(F.regexp_replace(text, BARE_VALUE, '$1"$2"'), ANY_STRING, '"~$1"')
+    whole = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), quoted, F.lit(',["'), end, F.lit('"]]')))
+
+    def elements(found: Column) -> Column:
+        plain = F.transform(F.get(found, 0), lambda e: F.when(F.substring(e, 1, 1) == "{", F.regexp_replace(e, MARKED_STRING, '"$1"')))
+        return F.when((F.size(found) == 2) & (F.get(F.get(found, 1), 0) == end), plain)
+
+    return F.transform(F.array(F.from_json(whole, "array<array<string>>", STRICT_JSON)), elements)[0]

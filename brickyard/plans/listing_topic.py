@@ -32,19 +32,12 @@ from brickyard.sources.topic import TopicSource, read_topic
 
 LISTING_TOPIC = "properties"
 
-# History buckets: one hour of message time per (link, bucket) window.
-HOUR_MICROS = 3_600_000_000
-
 
 def listing_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listing topic as message envelopes, read from the earliest offset."""
     return read_topic(spark, TopicSource(LISTING_TOPIC, path=table_path(sf_dir, "listing_messages")))
 
 
-def hour_bucket(ts: str = "timestamp"):
-    return F.floor(F.unix_micros(ts) / HOUR_MICROS)
-
-
 def accepted_versions(envelopes: DataFrame, fields: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Accepted listing messages with the requested fields, copies not yet removed."""
     keep = keep if keep is not None else [*MESSAGE_ID, "timestamp"]
@@ -215,7 +208,7 @@ def distinct_versions(envelopes: DataFrame, fields: list[str]) -> DataFrame:
 def listing_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per link, each accepted message whose price differs from the previous one's (the first always counts)."""
     versions = distinct_versions(listing_topic(spark, sf_dir), ["link", "pictures", "price"])
-    seq = sequence_within_key(versions, ["link"], MESSAGE_ORDER, hour_bucket(), previous=["price"])
+    seq = sequence_within_key(versions, ["link"], MESSAGE_ORDER, previous=["price"])
     changed = seq.where(~F.col("has_prev") | ~F.col("price").eqNullSafe(F.col("prev_price")))
     return changed.select(
         "link", "partition", "offset", "timestamp", F.col("prev_price").alias("old_price"), F.col("price").alias("new_price")
@@ -234,7 +227,7 @@ def listing_field_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each accepted message after a link's first, the fields that changed since the previous one."""
     versions = distinct_versions(listing_topic(spark, sf_dir), LISTING_FIELDS)
     others = [f for f in LISTING_FIELDS if f != "link"]
-    seq = sequence_within_key(versions, ["link"], MESSAGE_ORDER, hour_bucket(), previous=others)
+    seq = sequence_within_key(versions, ["link"], MESSAGE_ORDER, previous=others)
     seq = seq.withColumn("prev_link", F.col("link"))
     out = seq.where("has_prev").select("link", "partition", "offset", "timestamp", changed_fields().alias("changed"))
     return out.where(F.size("changed") > 0)
@@ -244,15 +237,15 @@ def listing_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Versioned history: one row per distinct consecutive state of a link, with its validity range."""
     versions = distinct_versions(listing_topic(spark, sf_dir), LISTING_FIELDS)
     others = [f for f in LISTING_FIELDS if f != "link"]
-    seq = sequence_within_key(versions, ["link"], MESSAGE_ORDER, hour_bucket(), previous=others)
+    seq = sequence_within_key(versions, ["link"], MESSAGE_ORDER, previous=others)
     seq = seq.withColumn("prev_link", F.col("link"))
     starts = seq.where(~F.col("has_prev") | (F.size(changed_fields()) > 0)).select("link", *MESSAGE_ORDER, *others)
     numbered = sequence_within_key(
-        starts, ["link"], MESSAGE_ORDER, hour_bucket(), following=["timestamp"], position="version"
+        starts, ["link"], MESSAGE_ORDER, following=["timestamp"], position="version"
     )
     return numbered.select(
         "link",
-        "version",
+        F.col("version").cast("int"),
         F.col("timestamp").alias("valid_from"),
         F.col("next_timestamp").alias("valid_to"),
         *others,
@@ -271,7 +264,7 @@ def price_drops(prices: DataFrame) -> DataFrame:
     ``prices`` holds ``link``, the message id, ``timestamp`` and ``value``.
     """
     distinct = prices.dropDuplicates(["link", *MESSAGE_ID])
-    seq = sequence_within_key(distinct, ["link"], MESSAGE_ORDER, hour_bucket(), previous=["value"])
+    seq = sequence_within_key(distinct, ["link"], MESSAGE_ORDER, previous=["value"])
     drops = seq.where(F.col("has_prev") & (F.col("value") < F.col("prev_value")))
     return drops.select(
         "link", "partition", "offset", "timestamp", F.col("prev_value").alias("old_price"), F.col("value").alias("new_price")

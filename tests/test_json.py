@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from brickyard.functions.json import array_elements
 from brickyard.operators.messages import decode_listings
 from brickyard.operators.profiles import parse_profiles
 
@@ -38,3 +39,15 @@ def test_only_one_strict_object_is_a_message(spark):
 def test_results_decide_why_a_profile_is_rejected(spark, results, reason):
     df = spark.range(1).select("id", F.lit(200).alias("status"), F.lit(f'{{"results":{results}}}').alias("body"))
     assert parse_profiles(df, ["id"]).first().reject_reason == reason
+
+
+def test_array_elements_keep_positions_and_repeated_keys(spark):
+    cases = {
+        r'[{"link":"a\"b\\","price":1.50,"x":[1,true,null]}, "x", "{\"link\": \"s\"}", 5, null, [1], {"a":"~q"}, {}]': [
+            r'{"link":"a\"b\\","price":"1.50","x":["1","true",null]}', None, None, None, None, None, '{"a":"~q"}', "{}"],
+        '[{"link":"a","link":"b"}]': ['{"link":"a","link":"b"}'],
+        "[]": [], " [ ] ": [],
+        '{"a":1}': None, "[1,2": None, "[1] x": None, '[1],["q"]': None, "": None, "['a']": None, "[1,]": None, "5": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", array_elements(F.col("t")).alias("e")).collect()
+    assert {r.t: r.e for r in rows} == cases

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from brickyard.operators.keyed import latest_by_key
-from brickyard.operators.sequence import sequence_within_key
+from brickyard.operators.sequence import in_ranges, sequence_within_key
 
 
 def skewed_rows(n=6000, seed=7):
@@ -24,20 +24,27 @@ def skewed_rows(n=6000, seed=7):
 def test_neighbours_and_positions_match_a_plain_ordering(spark):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "link STRING, ts TIMESTAMP, seq BIGINT, price STRING")
-    hour = F.floor(F.unix_micros("ts") / 3_600_000_000)
-    out = sequence_within_key(df, ["link"], ["ts", "seq"], hour, previous=["price"], following=["seq"], position="pos")
-    got = {r.seq: (r.prev_price, r.has_prev, r.next_seq, r.pos) for r in out.collect()}
+    out = sequence_within_key(df, ["link"], ["ts", "seq"], previous=["price"], following=["seq"], position="pos", running=["seq"])
+    got = {r.seq: (r.prev_price, r.has_prev, r.next_seq, r.pos, r.sum_seq) for r in out.collect()}
 
     pdf = pd.DataFrame(rows, columns=["link", "ts", "seq", "price"]).sort_values(["link", "ts", "seq"])
     want = {}
     for _, g in pdf.groupby("link"):
         seqs, prices = list(g.seq), list(g.price)
         for i, s in enumerate(seqs):
-            want[s] = (prices[i - 1] if i else None, i > 0, seqs[i + 1] if i + 1 < len(seqs) else None, i + 1)
+            want[s] = (prices[i - 1] if i else None, i > 0, seqs[i + 1] if i + 1 < len(seqs) else None, i + 1, sum(seqs[: i + 1]))
     assert got == want
 
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "_bucket" in plan and "Window" in plan
+
+def test_a_hot_key_within_one_moment_is_spread_over_tasks(spark):
+    # Made-up versions of one link, all of the same second.
+    start = datetime(2024, 6, 1)
+    rows = [("hot" if i % 3 else f"k{i % 50}", start, i) for i in range(9000)]
+    df = spark.createDataFrame(rows, "link STRING, ts TIMESTAMP, seq BIGINT").repartition(8)
+    shares = in_ranges(df, ["link", "ts", "seq"]).where("link = 'hot'").groupBy("_range").count().collect()
+    assert len(shares) >= 4 and max(r["count"] for r in shares) < 3000
+    out = sequence_within_key(df, ["link"], ["ts", "seq"], previous=["seq"]).where("link = 'hot'").collect()
+    assert all(r.prev_seq == (r.seq - 1 if (r.seq - 1) % 3 else r.seq - 2) for r in out if r.has_prev) and sum(not r.has_prev for r in out) == 1
 
 
 def test_latest_by_key_on_a_hot_key_combines_before_the_shuffle(spark):
