@@ -23,6 +23,15 @@ NULL_PICTURE = "null_picture"
 REJECT_REASON = "reject_reason"
 
 
+def record_problem(is_object: Column, link: Column, pictures: Column) -> Column:
+    """Why a decoded record can't enter the keyed table, or NULL."""
+    return (
+        F.when(~is_object, F.lit(UNPARSEABLE))
+        .when(link.isNull() | (link == ""), F.lit(MISSING_LINK))
+        .when(F.exists(pictures, lambda p: p.isNull()), F.lit(NULL_PICTURE))
+    )
+
+
 def decode_listings(envelopes: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Decode each message's value into listing fields plus ``reject_reason``.
 
@@ -35,11 +44,7 @@ def decode_listings(envelopes: DataFrame, keep: list[str] | None = None, fields:
     read = [f for f in LISTING_FIELDS if f in {*fields, "link", "pictures"}]
     schema = ", ".join(f"{f} {LISTING_SCHEMA[f].dataType.simpleString()}" for f in read)
     parsed = with_parsed_object(envelopes, F.col("value").cast("string"), schema, keep)
-    reason = (
-        F.when(~F.col("_is_object"), F.lit(UNPARSEABLE))
-        .when(F.col("_record.link").isNull() | (F.col("_record.link") == ""), F.lit(MISSING_LINK))
-        .when(F.exists(F.col("_record.pictures"), lambda p: p.isNull()), F.lit(NULL_PICTURE))
-    )
+    reason = record_problem(F.col("_is_object"), F.col("_record.link"), F.col("_record.pictures"))
     return parsed.select(
         *keep, *[F.col(f"_record.{f}").alias(f) for f in fields], reason.alias(REJECT_REASON)
     )
