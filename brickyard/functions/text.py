@@ -37,6 +37,16 @@ def price_value(price: Column) -> Column:
     return F.when(price.rlike(PRICE_PATTERN), F.regexp_replace(price, "[£,]", "").try_cast("bigint"))
 
 
+def price_number(price: Column) -> Column:
+    """The number in an asking price of any size; NULL when it is not of that form."""
+    return F.when(price.rlike(PRICE_PATTERN), F.regexp_replace(price, "[£,]", "").cast("double"))
+
+
+def whole_number(text: Column, after: str = "") -> Column:
+    """The number in a text of digits and then ``after``; NULL for other text or beyond 64 bits."""
+    return F.when(text.rlike(f"^[0-9]+{after}$"), F.regexp_extract(text, "^[0-9]+", 0).try_cast("bigint"))
+
+
 def outcode(address: Column) -> Column:
     """Postcode district of an address: its last token, or the one before a trailing inward code."""
     tokens = F.split(address, " ")

@@ -80,3 +80,39 @@ def merge_listing_records(cards: DataFrame, compat: bool = False) -> DataFrame:
             F.col("_first_fail").isNull() | (F.col("card_pos") <= F.col("_first_fail"))
         ).drop("_first_fail")
     return out
+
+
+def card_reject_reason() -> Column:
+    """Why a card can't become a listing record, first reason first, or NULL.
+
+    Takes the card's fields, ``has_page``, the page's landmarks ``d`` (see
+    :func:`brickyard.operators.pages.detail_sections`), the ``decided`` model call
+    and its ``reply`` (see :func:`reply_fields`).
+    """
+    return (
+        F.when(F.col("address").isNull(), "no_address")
+        .when(F.col("title").isNull(), "no_title")
+        .when(F.col("link").isNull(), "no_link")
+        .when(F.col("has_page").isNull(), "no_page")
+        .when(F.col("d.has_root").isNull(), "unreadable")
+        .when(~F.col("d.has_root"), "no_root")
+        .when(~F.col("d.has_gallery"), "no_gallery")
+        .when((F.col("decided.status") == 200) & F.col("reply").isNull(), "bad_reply")
+        .when(F.col("d.has_thumbnail") & F.col("d.floor_plan_srcset").isNull(), "bad_floor_plan")
+    )
+
+
+def record_fields() -> list[Column]:
+    """The 15 fields of a card's record: the reply's keys over the card's address, pictures and floor plan from the page."""
+    own = {
+        "title": F.col("title"),
+        "link": F.col("link"),
+        "pictures": gallery_pictures(F.col("d.sources")),
+        "floor_plan": F.when(F.col("d.has_thumbnail"), floor_plan_url(F.col("d.floor_plan_srcset"))),
+    }
+
+    def told(field: str) -> Column:
+        value = F.when(F.array_contains("reply.keys", field), F.col(f"reply.record.{field}"))
+        return value.otherwise(F.col("address")) if field == "address" else value
+
+    return [(told(f) if f in MODEL_FIELDS else own[f]).alias(f) for f in LISTING_FIELDS]

@@ -94,6 +94,19 @@ def request_outcomes(calls: DataFrame, max_attempts: int = 3) -> DataFrame:
     )
 
 
+def deciding_calls(calls: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """One row per request: the call that decided it, if any, and the last attempt that was made.
+
+    The first call by ``(attempt, call_id)`` whose status isn't worth another
+    attempt decides. ``decided`` holds its ``status`` and ``body``, or is NULL.
+    """
+    made = calls.where(F.col("attempt") <= max_attempts)
+    call = F.struct("attempt", "call_id", "status", "body")
+    return made.groupBy(*REQUEST_KEY).agg(
+        F.min(F.when(~retryable(F.col("status")), call)).alias("decided"), F.max("attempt").alias("last_attempt")
+    )
+
+
 def strip_fence(text: Column) -> Column:
     """Remove a ```json fence: every "```json" + newline and every newline + "```"."""
     return F.replace(F.replace(text, F.lit("```json\n"), F.lit("")), F.lit("\n```"), F.lit(""))

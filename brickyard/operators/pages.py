@@ -223,10 +223,6 @@ def latest_detail_pages(details: DataFrame) -> DataFrame:
     return latest.join(counts, ["crawl_id", "url"]).select("crawl_id", "url", "fetched_at", "html", "fetches")
 
 
-# Keys with differing pages at their latest time that may be broadcast.
-BROADCAST_KEYS = 100_000
-
-
 def pick_current_pages(parsed: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """The current row per ``keys``: greatest ``fetched_at``, ties to the greater ``html`` (NULL lowest).
 
@@ -243,24 +239,23 @@ def pick_current_pages(parsed: DataFrame, keys: list[str], payload: list[str]) -
         F.max(F.struct("fetched_at", digest.alias("h"))).alias("high"), F.max(F.struct("fetched_at", F.bitwise_not(digest).alias("h"))).alias("low")
     )
     tied = ends.where(F.col("high.h") != F.bitwise_not("low.h")).select(*keys).checkpoint()
-    n = tied.count()
     clear = latest_by_key(parsed, keys, ["fetched_at"], payload).select(*keys, "fetched_at", *payload)
-    if not n:
+    if tied.isEmpty():
         return clear
-    if n <= BROADCAST_KEYS:
-        tied = F.broadcast(tied)
     resolved = latest_by_key(parsed.join(tied, keys, "left_semi"), keys, ["fetched_at", "html"], payload)
     return clear.join(tied, keys, "left_anti").unionByName(resolved.select(*keys, "fetched_at", *payload))
 
 
-def current_detail_sections(details: DataFrame, sel: DetailSelectors = LISTING_DETAILS) -> DataFrame:
+def current_detail_sections(details: DataFrame, fields: list[str], sel: DetailSelectors = LISTING_DETAILS) -> DataFrame:
     """Landmarks of the current page of every (crawl_id, url): ``crawl_id, url, fetched_at, d``.
 
     Pages are parsed where they are read, spread over every task of the
-    scan, and only the parsed struct travels to the pick of the current page.
+    scan. Only the landmarks named in ``fields`` travel to the pick of the current
+    page, and ``d`` holds no others.
     """
     parsed = details.select("crawl_id", "url", "fetched_at", "html", detail_sections(F.col("html"), sel).alias("d"))
-    return pick_current_pages(parsed, ["crawl_id", "url"], ["d"])
+    needed = parsed.withColumn("d", F.struct(*[F.col(f"d.{f}").alias(f) for f in fields]))
+    return pick_current_pages(needed, ["crawl_id", "url"], ["d"])
 
 
 def parsed_search_pages(pages: DataFrame, sel: CardSelectors = LISTING_CARDS) -> DataFrame:

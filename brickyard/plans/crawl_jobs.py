@@ -9,6 +9,7 @@ from brickyard.functions.text import SITE_BASE, snapshot_name
 from brickyard.operators import pages as P
 from brickyard.operators.keyed import latest_by_key
 from brickyard.operators.model import request_body
+from brickyard.runtime import run_dir
 from brickyard.schemas import DETAIL_LABELS, MODEL_FIELDS
 from brickyard.sources.tables import read_table
 
@@ -64,22 +65,30 @@ def latest_detail_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return P.latest_detail_pages(detail_pages(spark, sf_dir))
 
 
-def current_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return P.current_detail_sections(detail_pages(spark, sf_dir))
+def current_sections(spark: SparkSession, sf_dir: str, *fields: str) -> DataFrame:
+    """The current page of every (crawl_id, url) with the landmarks named in ``fields``."""
+    return P.current_detail_sections(detail_pages(spark, sf_dir), list(fields))
 
 
-def attach_detail_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each kept card with the fetch time of its crawl's current detail page and a match status."""
+def attach_detail_pages(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Each kept card with the fetch time of its crawl's current detail page and a match status.
+
+    Cards without a readable page are also written to ``work/rejects`` with their status.
+    """
+    work = work or run_dir(spark, "attach_detail_pages")
     # At equal times a readable page ranks above a NULL one, so the HTML itself need not move.
     pages = detail_pages(spark, sf_dir).select("crawl_id", "url", "fetched_at", F.col("html").isNotNull().alias("_readable"))
     details = latest_by_key(pages, ["crawl_id", "url"], ["fetched_at", "_readable"], [])
     joined = P.attach_detail_pages(kept_cards(spark, sf_dir), details)
-    return joined.select("crawl_id", "page_num", "card_pos", "link", "fetched_at", "status")
+    joined.select("crawl_id", "page_num", "card_pos", "link", "fetched_at", "status").write.mode("overwrite").parquet(f"{work}/cards")
+    cards = spark.read.parquet(f"{work}/cards")
+    cards.where("status != 'ok'").write.mode("overwrite").parquet(f"{work}/rejects")
+    return cards
 
 
 def detail_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the gallery, details fragment and floor-plan source sit in each current detail page."""
-    s = current_sections(spark, sf_dir).where(F.col("d.has_root").isNotNull())
+    s = current_sections(spark, sf_dir, "has_root", "has_gallery", "sources", "has_details", "details_text", "has_thumbnail", "floor_plan_srcset").where(F.col("d.has_root").isNotNull())
     return s.select(
         "crawl_id",
         "url",
@@ -94,13 +103,13 @@ def detail_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gallery_pictures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Large WebP picture URLs of each current detail page's gallery, in order."""
-    s = current_sections(spark, sf_dir).where(F.col("d.has_gallery"))
+    s = current_sections(spark, sf_dir, "has_gallery", "sources").where(F.col("d.has_gallery"))
     return s.select("crawl_id", "url", P.gallery_pictures(F.col("d.sources")).alias("pictures"))
 
 
 def floor_plan_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Floor-plan URL of each current detail page; plan_error when a thumbnail lacks its picture source."""
-    s = current_sections(spark, sf_dir).where(F.col("d.has_root"))
+    s = current_sections(spark, sf_dir, "has_root", "has_thumbnail", "floor_plan_srcset").where(F.col("d.has_root"))
     return s.select(
         "crawl_id",
         "url",
@@ -111,7 +120,7 @@ def floor_plan_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_model_prompts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One model request per current detail page that has an exact details fragment."""
-    s = current_sections(spark, sf_dir).where(F.col("d.has_details"))
+    s = current_sections(spark, sf_dir, "has_details", "details_html").where(F.col("d.has_details"))
     fragment = F.col("d.details_html")
     return s.select("crawl_id", "url", fragment.alias("fragment"), request_body(fragment).alias("request_body"))
 
@@ -123,14 +132,14 @@ def stand_in_attributes(labelled: Column) -> dict[str, Column]:
 
 def stand_in_model_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deterministic stand-in for the model: the labelled values read straight from each details fragment."""
-    s = current_sections(spark, sf_dir).where(F.col("d.has_details"))
+    s = current_sections(spark, sf_dir, "has_details", "labelled").where(F.col("d.has_details"))
     attrs = stand_in_attributes(F.col("d.labelled"))
     return s.select("crawl_id", "url", *[attrs[f].alias(f) for f in MODEL_FIELDS])
 
 
 def card_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Kept cards with ``failed``: a missing card field, no matching detail page, or a page lacking a landmark."""
-    sections = current_sections(spark, sf_dir).withColumnRenamed("url", "_url").withColumnRenamed("crawl_id", "_crawl")
+    sections = current_sections(spark, sf_dir, "has_root", "has_gallery", "has_thumbnail", "floor_plan_srcset").withColumnRenamed("url", "_url").withColumnRenamed("crawl_id", "_crawl")
     cards = kept_cards(spark, sf_dir)
     joined = cards.join(sections, (cards.crawl_id == sections._crawl) & (cards.link == sections._url), "left")
     failed = (

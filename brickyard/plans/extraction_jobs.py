@@ -26,7 +26,8 @@ from brickyard.sources.topic import TopicSource
 
 def cards_with_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Kept cards joined to their current detail page landmarks and the outcome of that page's model request."""
-    sections = P.current_detail_sections(detail_pages(spark, sf_dir)).select(
+    landmarks = ["has_root", "has_gallery", "sources", "has_thumbnail", "floor_plan_srcset"]
+    sections = P.current_detail_sections(detail_pages(spark, sf_dir), landmarks).select(
         F.col("crawl_id").alias("_crawl"), F.col("url").alias("_url"), F.col("fetched_at").alias("_fetched"), "d"
     )
     calls = read_table(spark, sf_dir, "model_calls", ["crawl_id", "url", "page_fetched_at", "attempt", "status", "body"])
@@ -150,6 +151,8 @@ def model_extract_with(prompts: DataFrame, client_factory, max_attempts: int = 3
     """
     ship_package(prompts.sparkSession)
     ensure_checkpoint_dir(prompts.sparkSession)
+    # Requests and their pages are both read from these; pages are parsed once.
+    prompts = prompts.select("crawl_id", "url", "request_body").checkpoint()
     waits = [1.0, 2.0] if waits is None else waits
     bodies = prompts.select(F.sha2("request_body", 256).alias("request_id"), "request_body").dropDuplicates(["request_id"])
 
@@ -196,7 +199,7 @@ def attribute_extractor(spark: SparkSession, sf_dir: str, min_share: float = 0.5
     page with a details fragment but no parsed reply, the 11 predicted
     attributes ('' when the page has no label for one), and the held-out accuracy.
     """
-    sections = P.current_detail_sections(detail_pages(spark, sf_dir)).where(F.col("d.has_details"))
+    sections = P.current_detail_sections(detail_pages(spark, sf_dir), ["has_details", "labelled"]).where(F.col("d.has_details"))
     pairs = sections.select(
         "crawl_id", "url", "fetched_at", F.explode_outer("d.labelled").alias("p")
     ).select("crawl_id", "url", "fetched_at", F.col("p.label").alias("label"), F.coalesce(F.col("p.value"), F.lit("")).alias("value"))
