@@ -51,3 +51,39 @@ def test_array_elements_keep_positions_and_repeated_keys(spark):
     }
     rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", array_elements(F.col("t")).alias("e")).collect()
     assert {r.t: r.e for r in rows} == cases
+
+
+def profile_body(**changed):
+    """A made-up response with one profile."""
+    person = {
+        "name": '{"first":"Ann","last":"Lee"}', "gender": '"f"', "email": '"a@x.example"', "phone": '"1"',
+        "location": '{"street":{"number":5,"name":"Row"},"city":"C","state":"S","country":"K","postcode":12.50}',
+        "login": '{"username":"ann"}', "dob": '{"date":"d"}', "registered": '{"date":"r"}', "picture": '{"medium":"~p"}',
+    }
+    return '{"results":[{' + ",".join(f'"{k}":{v}' for k, v in (person | changed).items()) + "}]}"
+
+
+def test_profiles_take_the_last_of_repeated_keys_and_no_objects_as_text(spark):
+    bodies = {
+        profile_body(): None,
+        profile_body(gender='"f","gender":"m"'): None,
+        profile_body(name='{"first":"X","first":"Ann","last":"Lee"}'): None,
+        profile_body(phone='{"a":1}'): "missing_field",
+        profile_body(name='"Ann Lee"'): "missing_field",
+        profile_body(phone='["1"]'): "missing_field",
+        profile_body(phone="null"): "missing_field",
+        '{"results":[5]}': "missing_field",
+        '{"results":["{}"]}': "missing_field",
+        '{"results":"[1]"}': "no_result",
+        '{"results":{"a":1}}': "no_result",
+        '{"results":[]}': "no_result",
+        "{}": "no_result",
+        profile_body() + "x": "unparseable",
+        "[1]": "unparseable",
+    }
+    rows = spark.createDataFrame([(200, b) for b in bodies], "status int, body string")
+    got = {r.body: r for r in parse_profiles(rows, ["body"]).collect()}
+    assert {b: r.reject_reason for b, r in got.items()} == bodies
+    usable = [r for r in got.values() if r.reject_reason is None]
+    assert {(r.first_name, r.postcode, r.address, r.picture) for r in usable} == {("Ann", "12.50", "5 Row, C, S, K", "~p")}
+    assert sorted(r.gender for r in usable) == ["f", "f", "m"]
