@@ -8,7 +8,7 @@ element (``null_picture``). Everything else is accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brickyard.functions.json import with_parsed_object
@@ -19,6 +19,7 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 UNPARSEABLE = "unparseable"
 MISSING_LINK = "missing_link"
 NULL_PICTURE = "null_picture"
+REASONS = [UNPARSEABLE, MISSING_LINK, NULL_PICTURE]
 
 REJECT_REASON = "reject_reason"
 
@@ -63,6 +64,16 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col(REJECT_REASON).isNotNull())
 
 
+def observed_rejects(decoded: DataFrame) -> tuple[DataFrame, Observation]:
+    """``decoded`` with an observation that counts ``messages`` and each reject reason in the job's own pass.
+
+    Rows exported twice count twice. The counts are there once a job has run over the rows.
+    """
+    seen = Observation()
+    reasons = [F.count_if(F.col(REJECT_REASON) == r).alias(r) for r in REASONS]
+    return decoded.observe(seen, F.count("*").alias("messages"), *reasons), seen
+
+
 def empty_as_null(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, arr)
 

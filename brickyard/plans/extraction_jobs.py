@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,13 @@ from brickyard.functions.text import snapshot_name
 from brickyard.operators import pages as P
 from brickyard.operators.keyed import latest_by_key
 from brickyard.operators.listings import CARD_POSITION, merge_listing_records
-from brickyard.operators.model import parse_reply, reply_envelope, reply_text, request_outcomes
+from brickyard.operators.model import parse_reply, reply_envelope, reply_text, request_outcomes, retryable
 from brickyard.plans.crawl_jobs import build_model_prompts, crawls, detail_pages, kept_cards
 from brickyard.plans.listing_topic import LISTING_TOPIC
 from brickyard.runtime import ensure_checkpoint_dir, run_dir, ship_package
 from brickyard.schemas import DETAIL_LABELS, LISTING_DDL, LISTING_FIELDS, MODEL_FIELDS
 from brickyard.sinks.snapshot import read_snapshots, write_empty_snapshots, write_snapshots
+from brickyard.sinks.table import hadoop_exists
 from brickyard.sinks.topic import encode_messages, write_topic
 from brickyard.sources.tables import read_table
 from brickyard.sources.topic import TopicSource
@@ -142,41 +144,66 @@ def _call_with_retries(client, body: str, max_attempts: int, waits: list[float])
     return status, reply, max_attempts
 
 
-def model_extract_with(prompts: DataFrame, client_factory, max_attempts: int = 3, waits: list[float] | None = None) -> DataFrame:
-    """Send each distinct request body once to the model, write the replies, and parse the 11 attributes per page.
+# Requests sent before their replies are safe in the log.
+ROUND_REQUESTS = 100_000
+REPLY_LOG = "request_id STRING, status INT, reply_body STRING, attempts INT"
 
-    ``client_factory`` builds one client per partition on the executors. The
-    replies are checkpointed before use, so task retries or later plans never
-    call the model twice for the same request.
+
+def answered_requests(log: DataFrame) -> DataFrame:
+    """Requests with a final answer; a timeout or an overloaded service is none."""
+    return log.where(~retryable(F.col("status"))).dropDuplicates(["request_id"])
+
+
+def model_extract_with(
+    prompts: DataFrame,
+    client_factory,
+    max_attempts: int = 3,
+    waits: list[float] | None = None,
+    log: str | None = None,
+    in_flight: int = 8,
+    round_requests: int = ROUND_REQUESTS,
+) -> DataFrame:
+    """Send each distinct request body to the model until it is answered, and parse the 11 attributes per page.
+
+    ``client_factory`` builds one client per partition on the executors, which
+    ``in_flight`` threads share. Replies are appended to the lasting folder ``log``
+    by a hash of the request, a round of ``round_requests`` at a time. A run that
+    dies loses one round at most: the next one with the same ``log`` sends only
+    what has no answer there.
     """
-    ship_package(prompts.sparkSession)
-    ensure_checkpoint_dir(prompts.sparkSession)
-    # Requests and their pages are both read from these; pages are parsed once.
-    prompts = prompts.select("crawl_id", "url", "request_body").checkpoint()
+    spark = prompts.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    log = log or run_dir(spark, "model_replies")
     waits = [1.0, 2.0] if waits is None else waits
-    bodies = prompts.select(F.sha2("request_body", 256).alias("request_id"), "request_body").dropDuplicates(["request_id"])
+    # Requests and their pages are both read from these; pages are parsed once.
+    prompts = prompts.select("crawl_id", "url", "request_body", F.sha2("request_body", 256).alias("request_id")).checkpoint()
+
+    def read_log() -> DataFrame:
+        return spark.read.schema(REPLY_LOG).parquet(log) if hadoop_exists(spark, log) else spark.createDataFrame([], REPLY_LOG)
 
     def call(batches):
         client = client_factory()
-        for pdf in batches:
-            out = [_call_with_retries(client, b, max_attempts, waits) for b in pdf["request_body"]]
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"],
-                    "status": [o[0] for o in out],
-                    "reply_body": [o[1] for o in out],
-                    "attempts": [o[2] for o in out],
-                }
-            )
-
-    # The partition count bounds how many clients call the model at once.
-    calls = bodies.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
-    replies = calls.mapInPandas(call, "request_id STRING, status INT, reply_body STRING, attempts INT").checkpoint()
-    text = F.when(F.col("status") == 200, reply_text(reply_envelope(F.col("reply_body"))))
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                out = list(pool.map(lambda body: _call_with_retries(client, body, max_attempts, waits), pdf["request_body"]))
+                yield pd.DataFrame({"request_id": pdf["request_id"], "status": [o[0] for o in out], "reply_body": [o[1] for o in out], "attempts": [o[2] for o in out]})
+
+    bodies = prompts.select("request_id", "request_body").dropDuplicates(["request_id"])
+    open_requests = bodies.join(answered_requests(read_log()), "request_id", "left_anti").checkpoint()
+    rounds = -(-open_requests.count() // round_requests)
+    for k in range(rounds):
+        due = open_requests.where(F.pmod(F.xxhash64("request_id"), F.lit(rounds)) == k)
+        # The partition count bounds how many clients call the model at once.
+        replies = due.repartition(spark.sparkContext.defaultParallelism).mapInPandas(call, REPLY_LOG)
+        replies.write.mode("append").parquet(log)
+
+    # An answer ranks above tries without one.
+    replies = read_log().groupBy("request_id").agg(F.max_by(F.struct("status", "reply_body", "attempts"), F.when(retryable(F.col("status")), 0).otherwise(1)).alias("r"))
+    text = F.when(F.col("r.status") == 200, reply_text(reply_envelope(F.col("r.reply_body"))))
     parsed, attrs = parse_reply(text)
-    answered = replies.select("request_id", "status", "attempts", parsed.alias("parsed"), *[attrs[f].alias(f) for f in MODEL_FIELDS])
-    keyed = prompts.select("crawl_id", "url", F.sha2("request_body", 256).alias("request_id"))
-    return keyed.join(answered, "request_id").drop("request_id")
+    answered = replies.select("request_id", "r.status", "r.attempts", parsed.alias("parsed"), *[attrs[f].alias(f) for f in MODEL_FIELDS])
+    return prompts.select("crawl_id", "url", "request_id").join(answered, "request_id").drop("request_id")
 
 
 def model_extract(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Running a stream to completion, and the versioned keyed table that micro-batches upsert into.
+"""Running a stream to completion, and results that micro-batches keep exact under late rows.
 
 A stream processes what is available (``availableNow``) or runs until a
-deadline. Batch ``b`` of an upsert writes table version ``b + 1`` from the
-newest committed version below it and the batch's rows, so a retried batch
-rewrites the same version with the same rows, restarts resume from the
-checkpoint, and no batch overwrites the version it reads.
+deadline. What batch ``b`` writes goes to a folder named for it, so a retried
+batch writes over its own rows, and restarts resume from the checkpoint.
 """
 
 from __future__ import annotations
@@ -18,36 +16,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from brickyard.operators.keyed import latest_by_key
-from brickyard.sinks.table import committed_versions, hadoop_exists
+from brickyard.sinks.table import hadoop_exists
+
+
+ROCKSDB = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None):
-    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` (default: the cluster's cores).
+def stream_settings(spark: SparkSession, settings: dict[str, str] | None = None):
+    """Run a block with the settings a stream takes over when it starts; earlier ones are restored afterwards.
 
     A stateful stream fixes its number of state partitions when it first
-    starts; the session default (often 200) would make every micro-batch
-    visit that many state stores. The previous setting is restored afterwards.
+    starts. They follow the cluster's cores: the session default (often 200)
+    would make every micro-batch visit that many state stores.
     """
-    if n is None:
-        try:
-            n = spark.sparkContext.defaultParallelism
-        except Exception:
-            n = None
-    if not n:
-        yield
-        return
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} | (settings or {})
+    old = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for name, value in old.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def run_stream(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, deadline_seconds: float | None = None
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    deadline_seconds: float | None = None,
+    settings: dict[str, str] | None = None,
 ) -> None:
     """Run ``on_batch`` over every micro-batch of what is available now, or until ``deadline_seconds`` pass.
 
@@ -64,7 +63,7 @@ def run_stream(
         on_batch(batch, batch_id)
         finished.append(batch_id)
 
-    with state_partitions(stream.sparkSession):
+    with stream_settings(stream.sparkSession, settings):
         query = stream.writeStream.foreachBatch(in_time).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
@@ -73,71 +72,6 @@ def run_stream(
                 raise
 
 
-class VersionedKeyedTable:
-    """A keyed table kept as append-only deltas plus periodic compactions; the latest row per key wins by ``order``.
-
-    Batch ``b`` writes only its own latest rows per key, as delta ``b + 1``:
-    the cost of a micro-batch follows the batch, not the table. Every
-    ``compact_every`` batches the current state is written once as a
-    snapshot. Reading takes the newest snapshot plus the deltas after it and
-    keeps the latest row per key, combined map-side. Every folder is written
-    once under a fixed name, so retries rewrite identical files, replays add
-    rows that lose or tie, and nothing being read is ever overwritten.
-    """
-
-    def __init__(
-        self, spark: SparkSession, base: str, key: list[str], order: list[str], values: list[str], schema: str,
-        compact_every: int = 20,
-    ):
-        self.spark, self.base, self.key, self.order, self.values, self.schema = spark, base, key, order, values, schema
-        self.compact_every = compact_every
-
-    def _columns(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.key, *self.values, *self.order)
-
-    def initialise(self, rows: DataFrame) -> None:
-        """Delta 0: the table as it stood before the stream (rows carry NULL order, ranking below any update)."""
-        self._columns(rows).write.mode("overwrite").parquet(f"{self.base}/deltas/d={0:012d}")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        n = batch_id + 1
-        reduced = latest_by_key(self._columns(rows), self.key, self.order, self.values)
-        self._columns(reduced).write.mode("overwrite").parquet(f"{self.base}/deltas/d={n:012d}")
-        if n % self.compact_every == 0:
-            self._columns(self._state(upto=n)).write.mode("overwrite").parquet(f"{self.base}/snapshots/s={n:012d}")
-
-    def _state(self, upto: int | None = None) -> DataFrame:
-        snaps = [s for s in committed_versions(self.spark, f"{self.base}/snapshots", "s=") if upto is None or s <= upto]
-        since = snaps[-1] if snaps else -1
-        deltas = [
-            d for d in committed_versions(self.spark, f"{self.base}/deltas", "d=") if d > since and (upto is None or d <= upto)
-        ]
-        paths = [f"{self.base}/deltas/d={d:012d}" for d in deltas]
-        if snaps:
-            paths.append(f"{self.base}/snapshots/s={since:012d}")
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return latest_by_key(rows, self.key, self.order, self.values)
-
-    def read(self) -> DataFrame:
-        return self._columns(self._state())
-
-    def publish(self, table: str, columns: list[str], upto: int) -> str:
-        """Point the catalog table ``table`` at a compacted snapshot of the state after batch ``upto``.
-
-        The snapshot is written once under a fixed name; moving the table's
-        location is a single catalog update, so readers of the table switch
-        from one complete snapshot to the next.
-        """
-        path = f"{self.base}/published/p={upto:012d}"
-        if upto not in committed_versions(self.spark, f"{self.base}/published", "p="):
-            self._state(upto=upto).select(*columns).write.mode("overwrite").parquet(path)
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        self.spark.sql(f"REFRESH TABLE {table}")
-        return path
-
-
 # Parts of a log by a hash of the key; a micro-batch reads only the parts that hold its keys.
 LOG_PARTS = 64
 
