@@ -17,6 +17,7 @@ import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain, groupby, repeat
 
@@ -197,6 +198,33 @@ class Codec:
 
         return decoded(ids)
 
+    def digests(self, text: Column) -> Column:
+        """How many ids a text has, and SHA-256 of the ids, joined by commas, and of the text they decode to.
+
+        All in one pass, so that neither ids nor texts leave the Python worker.
+        """
+        shared = self._shared
+
+        @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+        def digested(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            pairs = _byte_pairs(shared)
+            for batch in texts:
+                yield _in_slices(batch, DIGESTS, lambda text: _digested(pairs, text))
+
+        return digested(text)
+
+
+DIGESTS = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+
+
+def _digested(pairs: BytePairs, text: str | None) -> dict[str, int | str]:
+    ids = pairs.encode(text) if text else []
+    return {
+        "n_tokens": len(ids),
+        "ids_sha256": sha256(",".join(map(str, ids)).encode()).hexdigest(),
+        "decoded_sha256": sha256(pairs.decode(ids).encode()).hexdigest(),
+    }
+
 
 def _in_slices(batch: pa.Array, to: pa.DataType, convert) -> pa.Array:
     """Convert a batch a few rows at a time, since ids as Python objects take many times their size."""
@@ -225,14 +253,6 @@ def round_trip(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) ->
 
 def encoded_documents(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return with_digests(round_trip(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id", "text", path))
-
-
-def with_digests(coded: DataFrame) -> DataFrame:
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    codec = Codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return docs.select("doc_id", codec.digests(F.col("text")).alias("of")).select("doc_id", "of.*")

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -57,6 +58,17 @@ def test_byte_pairs_equal_the_tokenizer_library(docs, texts, empty):
     assert byte_pairs.round_trip(empty, "doc_id", "text", VOCABULARY).count() == 0
 
 
+def test_byte_pair_digests_are_those_of_ids_and_decoded_text(spark, docs, texts, tmp_path):
+    library = Tokenizer.from_file(VOCABULARY)
+    docs.select(F.col("chunk").alias("doc_id"), "text").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = byte_pairs.encoded_documents(spark, str(tmp_path), VOCABULARY).collect()
+    for row in rows:
+        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert tuple(row)[1:] == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(decoded.encode()).hexdigest())
+    assert len(rows) == len(texts) + 1
+
+
 def test_token_counts_equal_greedy_longest_match(docs, texts, empty):
     tokens = frozenset(read_vocabulary(VOCABULARY).tokens)
 
