@@ -285,6 +285,33 @@ def test_names_made_from_titles_stay_in_articles():
     assert page_text.main_text('<h2 id="related-work">Work</h2><div id="site-footer">Foot</div>') == "Work"
 
 
+def test_reader_comments_go_and_articles_stay():
+    # Made-up pages.
+    comments = '<section id="comments">x</section><ol class="comment-list"><li>x</li></ol><div class="userComments">x</div><article class="comment">x</article>'
+    assert page_text.main_text(f"<article>Story{comments}</article>{comments}") == "Story"
+    assert page_text.main_text(f"<div>Story{comments}</div>") == "Story"
+    kept = '<div class="header-image-caption">Caption</div><div id="ad-lib-notes">Notes</div><div class="has-sidebar">Text</div>'
+    assert page_text.main_text(f'{kept}<div class="ad-728x90">x</div><div class="sidebar-left">x</div>') == "Caption Notes Text"
+    assert page_text.main_text('<article class="post category-comments">Story</article>') == "Story"
+
+
+@pytest.mark.parametrize("depth", [3, 13, 3000])
+def test_fixed_notices_go_at_any_depth(spark, depth):
+    # Made-up pages whose class names say nothing.
+    page = "<div>" * depth + "<div>Story {0}</div><div class='x1'>The same on all pages</div>" + "</div>" * depth
+    rows = [(i, "http://a.example/p", page.format(i)) for i in range(6)]
+    docs = spark.createDataFrame(rows, "id int, url string, html string")
+    assert {r.row.id: r.text for r in page_text.extract(docs, "url", "html").collect()} == {i: f"Story {i}" for i in range(6)}
+    assert page_text.main_text(rows[0][2]) == "Story 0 The same on all pages"
+
+
+def test_page_columns_may_clash_and_tables_may_be_empty(spark):
+    rows = [("h", 1, 2, "t", "http://a.example", "<p>One</p>")] * 2
+    docs = spark.createDataFrame(rows, "host string, part int, size int, template string, url string, html string")
+    assert [(r.row.host, r.row.template, r.text) for r in page_text.extract(docs, "url", "html").collect()] == [("h", "t", "One")] * 2
+    assert page_text.extract(docs.limit(0), "url", "html").count() == 0
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     import corpus_pipeline
 
