@@ -24,7 +24,7 @@ each other's strings. Other columns pass through unread.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ PART = 100
 WINDOW = LENGTH - PART + 1
 # Text bytes in a chunk of documents; positions hashed at a time; text bytes for each bucket of hashes.
 CHUNK_BYTES = 1 << 20
-SPAN = 1 << 19
+SPAN = 1 << 17
 BUCKET_TEXT = 32 << 20
 
 TOP = np.uint64(2**64 - 1)
@@ -197,28 +197,26 @@ def _pack(text_col: str):
     return pack
 
 
-def _ask(chunks: DataFrame, wanted: Callable[[dict], tuple[np.ndarray, np.ndarray]], buckets: int) -> DataFrame:
-    """``(chunk, answers)``: which hashes of each chunk occur more than once in the corpus, and in which the chunk leads.
+def _asked(chunk: int, asked: np.ndarray, sure: np.ndarray, buckets: int) -> dict[str, pa.Array]:
+    """A chunk's distinct hashes in runs by bucket; ``sure`` marks those that are known to repeat."""
+    hashes, place, counts = np.unique(asked, return_inverse=True, return_counts=True)
+    again = (counts > 1) | (np.bincount(place, sure, len(hashes)) > 0)
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    names, starts = np.unique(bucket, return_index=True)
+    ranges = list(zip(starts.tolist(), [*starts[1:].tolist(), len(hashes)]))
+    return {
+        "bucket": pa.array(names, pa.int32()),
+        "chunk": pa.array([chunk] * len(names), pa.int64()),
+        "hashes": pa.array([hashes[a:b].tobytes() for a, b in ranges], pa.binary()),
+        "again": pa.array([np.packbits(again[a:b]).tobytes() for a, b in ranges], pa.binary()),
+    }
 
-    ``wanted`` gives a chunk's hashes, and marks those that are known to repeat.
-    """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                asked, sure = wanted(row)
-                hashes, place, counts = np.unique(asked, return_inverse=True, return_counts=True)
-                again = (counts > 1) | (np.bincount(place, sure, len(hashes)) > 0)
-                bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-                names, starts = np.unique(bucket, return_index=True)
-                ranges = list(zip(starts.tolist(), [*starts[1:].tolist(), len(hashes)]))
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(names, pa.int32()),
-                    "chunk": pa.array([row["chunk"]] * len(names), pa.int64()),
-                    "hashes": pa.array([hashes[a:b].tobytes() for a, b in ranges], pa.binary()),
-                    "again": pa.array([np.packbits(again[a:b]).tobytes() for a, b in ranges], pa.binary()),
-                })
+ASKED = "bucket int, chunk long, hashes binary, again binary"
+
+
+def _answers(asked: DataFrame) -> DataFrame:
+    """``(chunk, answers)``: which hashes of each chunk occur more than once in the corpus, and in which the chunk leads."""
 
     def answer(table: pa.Table) -> pa.Table:
         runs = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
@@ -237,7 +235,6 @@ def _ask(chunks: DataFrame, wanted: Callable[[dict], tuple[np.ndarray, np.ndarra
             "lead": pa.array([np.packbits(f).tobytes() for f in np.split(leads, cuts)], pa.binary()),
         })
 
-    asked = chunks.mapInArrow(send, "bucket int, chunk long, hashes binary, again binary")
     answered = asked.groupBy("bucket").applyInArrow(answer, "bucket int, chunk long, size int, again binary, lead binary")
     return answered.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "size", "again", "lead")).alias("answers"))
 
@@ -257,30 +254,34 @@ def cut_repeats(docs: DataFrame, text_col: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def texts(row: dict) -> Texts:
-        return Texts(_rows(row["packed"]).column(text_col))
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                chunk, packed = (c[i].as_py() for c in batch.columns)
+                asked = Texts(_rows(packed).column(text_col)).parse().asked
+                yield pa.RecordBatch.from_pydict(_asked(chunk, asked, np.zeros(len(asked), bool), buckets))
 
-    def phrases(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        asked = texts(row).parse().asked
-        return asked, np.zeros(len(asked), bool)
+    def strings(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        parse = Texts(_rows(chunk["packed"][0].as_py()).column(text_col)).parse()
+        _, still, entered = parse.settle(Known(parse.asked, _of_round(known, 1)))
+        return pa.table(_asked(chunk["chunk"][0].as_py(), parse.strings[still | entered], entered[still | entered], buckets))
 
-    def strings(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        parse = texts(row).parse()
-        _, still, entered = parse.settle(Known(parse.asked, row["answers"]))
-        return parse.strings[still | entered], entered[still | entered]
+    def cut(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_cut(_rows(chunk["packed"][0].as_py()), text_col, _of_round(known, 1), _of_round(known, 2))])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield _cut(_rows(row["packed"]), text_col, row["answers"], row["more"])
+    def with_answers(answers: DataFrame):
+        """Each chunk by itself with its answers, so that a task holds one chunk at a time."""
+        return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
 
     chunks = stored(docs.mapInArrow(_pack(text_col), "chunk long, packed binary"), "chunks")
-    parsed = stored(_ask(chunks, phrases, buckets), "parsed")
-    compared = stored(_ask(chunks.join(parsed.hint("merge"), "chunk", "left"), strings, buckets), "compared")
-    found = chunks.join(parsed.hint("merge"), "chunk", "left").join(compared.withColumnRenamed("answers", "more").hint("merge"), "chunk", "left")
+    parsed = stored(_answers(chunks.mapInArrow(phrases, ASKED)), "parsed").withColumn("round", F.lit(1))
+    compared = stored(_answers(with_answers(parsed).applyInArrow(strings, ASKED)), "compared").withColumn("round", F.lit(2))
     row = docs.select(F.struct("*").alias("row")).schema["row"].dataType.simpleString()
-    return found.mapInArrow(cut, f"row {row}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return with_answers(parsed.union(compared)).applyInArrow(cut, f"row {row}, kept binary, n_bytes long, n_removed long, n_spans long")
+
+
+def _of_round(known: pa.Table, number: int) -> list[dict] | None:
+    return next((row["answers"] for row in known.to_pylist() if row["round"] == number), None)
 
 
 def _cut(rows: pa.RecordBatch, text_col: str, answers, more) -> pa.RecordBatch:
