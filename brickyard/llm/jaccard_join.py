@@ -37,6 +37,8 @@ SECTIONS = 3
 BLOCK = 1 << 18
 COLUMNS = 4096
 REMEMBERED_WORDS = 300_000
+# Bits of the map that tells which texts to fetch: 4 MB at any number of texts.
+FETCH_BITS = 1 << 25
 LOWER = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,6 +177,19 @@ def _compare(width: int, percent: int):
     return compare
 
 
+def _fetched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``key`` is wanted, and few others, found before any text is shuffled.
+
+    The map of wanted keys has a fixed size. With very many wanted keys it lets more rows pass, and never loses one.
+    """
+    place = F.pmod("key", F.lit(FETCH_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket")
+    return marked.where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits")
+
+
 def similar_documents(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80, factor: float = BAND) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links, text_hash)`` for every row.
 
@@ -213,13 +228,13 @@ def _linked(docs: DataFrame, id_col: str, text_col: str, width: int, percent: in
     own = F.pmod(F.xxhash64("name"), blocks).cast("int")
     dealt = (
         members.join(weights, "cluster")
-        .select("name", "cluster", "copies", "at.*", own.alias("block"), blocks.alias("blocks"))
+        .select("name", "cluster", "copies", F.xxhash64("at.doc_id", "at.text_hash").alias("key"), own.alias("block"), blocks.alias("blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(groups))).otherwise(F.col("cluster")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    at = dealt.withColumnRenamed("doc_id", "at_id")
-    fetched = texts.join(at, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("at_id"))).select("name", "cluster", "copies", "block", "group", "blocks", "low", "high", "text")
+    keyed = texts.select("text", F.xxhash64("doc_id", "text_hash").alias("key"))
+    fetched = _fetched(keyed, members.select(F.xxhash64("at.doc_id", "at.text_hash").alias("key"))).join(dealt, "key").drop("key")
     compared = stored(
         fetched.groupBy("group", F.col("blocks") == 1, "low", "high").applyInPandas(_compare(width, percent), "name long, root long, links long"), "compared"
     )
