@@ -6,6 +6,10 @@ such sets agree in some part but for one shingle at most. Each part has three
 sections, and each choice of two of them gives a signature. Similar sets so
 share a signature for certain; the sets behind shared signatures are compared.
 
+Most sets get no signature. A set shows a few of its shingles first, those with
+the least hashes. A similar set shows many of the same ones, so a set that shows
+too few that others show as well is similar to none, and is left out.
+
 Sets that signatures join form clusters, which are compared whole by matrix
 products. A large cluster is dealt into blocks, and pairs of blocks are
 compared apart. Only a tree of links leaves a comparison, never all pairs.
@@ -103,31 +107,68 @@ def signatures(items: np.ndarray, percent: int, factor: float = BAND) -> np.ndar
     return np.concatenate(out)
 
 
-def _describe(width: int, percent: int, factor: float):
-    """Size, identity and signatures of each text's set; signatures only for the first of equal sets in a task."""
+def _needed(size: int, percent: int) -> int:
+    """How many of the shingles that a set of ``size`` shows are also shown by every similar set that is no smaller."""
+    return min(size * (100 - percent) // 100 + 1, -(-size * percent // 100))
+
+
+def shown(items: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles that a set shows, and how many of them any similar set shows too, at least.
+
+    No more shingles than ``spare`` are missing in a similar set. So of the
+    first ``spare + k`` shingles in ascending order, ``k`` are shared.
+    """
+    spare = len(items) * (100 - percent) // 100
+    return items[: 2 * spare + 1], _needed(-(-len(items) * percent // 100), percent)
+
+
+def _name(items: np.ndarray) -> int:
+    return int(_mix(np.array([_mix(items).sum() + np.uint64(len(items))], np.uint64)).view(np.int64)[0])
+
+
+def _describe(width: int, percent: int):
+    """Size and identity of each text's set, and what it shows; the latter only for the first of equal sets in a task."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
-            sizes, names, signed = [], [], []
+            sizes, names, needed, seen = [], [], [], []
             for text in batch.column("text").to_pylist():
                 items = shingles(text, width)
-                name = int(_mix(np.array([_mix(items).sum() + np.uint64(len(items))], np.uint64)).view(np.int64)[0])
+                name = _name(items)
+                few, need = shown(items, percent)
                 sizes.append(len(items))
                 names.append(name)
-                signed.append(None if name in known else signatures(items, percent, factor).view(np.int64))
+                needed.append(need)
+                seen.append(None if name in known else few.view(np.int64))
                 known.add(name)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"),
                 "text_hash": batch.column("text_hash"),
                 "size": pa.array(sizes, pa.int64()),
                 "name": pa.array(names, pa.int64()),
-                "signatures": pa.array(signed, pa.list_(pa.int64())),
+                "needed": pa.array(needed, pa.int64()),
+                "shown": pa.array(seen, pa.list_(pa.int64())),
             })
+        WORD_HASH.clear()  # the worker may go on to other work
 
     return describe
 
 
+def _sign(width: int, percent: int, factor: float):
+    """``(name, signature)`` for each text's set."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text"):
+                items = shingles(text.as_py(), width)
+                signed = signatures(items, percent, factor).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"name": np.full(len(signed), _name(items)), "signature": signed})
+        WORD_HASH.clear()
+
+    return sign
+
+
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of a cluster link, as a square of flags."""
     sizes = np.array([len(s) for s in sets])
@@ -172,6 +213,7 @@ def _compare(width: int, percent: int):
             counted = links & (block[:, None] != block) if len(set(block)) > 1 else links
             names = members["name"].to_numpy()
             out.append(pd.DataFrame({"name": names, "root": names[_trees(links)], "links": counted @ members["copies"].to_numpy()}))
+        WORD_HASH.clear()
         return pd.concat(out)
 
     return compare
@@ -212,19 +254,29 @@ def _linked(docs: DataFrame, id_col: str, text_col: str, width: int, percent: in
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(_describe(width, percent, factor), f"doc_id {id_type}, text_hash long, size long, name long, signatures array<long>"), "sets")
+    described = f"doc_id {id_type}, text_hash long, size long, name long, needed long, shown array<long>"
+    sets = stored(texts.mapInArrow(_describe(width, percent), described), "sets")
+    keyed = texts.select("text", F.xxhash64("doc_id", "text_hash").alias("key"))
 
-    signed = sets.select("name", F.explode("signatures").alias("signature")).repartition("signature")
-    firsts = signed.groupBy("signature").agg(F.min("name").alias("first"), F.max("name").alias("last")).where(F.col("first") != F.col("last"))
-    shared = stored(signed.join(firsts.hint("merge"), "signature").where(F.col("name") != F.col("first")).select("name", "first").distinct(), "shared")
+    # One row stands for all with the same set.
+    named = sets.where(F.col("size") > 0).groupBy("name").agg(
+        F.count("*").alias("copies"), F.min("size").alias("size"), F.min(F.struct("doc_id", "text_hash")).alias("at"),
+        (F.min("needed") * F.count("shown")).alias("needed"),
+    )
+    holders = Window.partitionBy("shingle")
+    common = sets.select("name", F.explode("shown").alias("shingle")).select("name", (F.min("name").over(holders) != F.max("name").over(holders)).alias("common"))
+    met = common.where("common").groupBy("name").agg(F.count("*").alias("met"))
+    hopeful = stored(named.join(met, "name").where(F.col("met") >= F.col("needed")).select(F.xxhash64("at.doc_id", "at.text_hash").alias("key")), "hopeful")
+
+    signed = _fetched(keyed, hopeful).select("text").mapInArrow(_sign(width, percent, factor), "name long, signature long")
+    first = F.min("name").over(Window.partitionBy("signature"))
+    shared = stored(signed.select("name", first.alias("first")).where(F.col("name") != F.col("first")).distinct(), "shared")
     clusters = linked_components(shared, "name", "first").withColumnRenamed("component", "cluster")
 
-    # One row stands for all with the same set.
-    named = sets.where(F.col("size") > 0).groupBy("name").agg(F.count("*").alias("copies"), F.min("size").alias("size"), F.min(F.struct("doc_id", "text_hash")).alias("at"))
     members = stored(named.join(clusters.withColumnRenamed("item", "name"), "name"), "members")
-    weights = members.groupBy("cluster").agg(F.sum("size").alias("weight"))
+    weights = members.groupBy("cluster").agg((F.sum("size") / BLOCK).alias("weight"))
     groups = (members.agg(F.sum("size")).first()[0] or 0) // BLOCK + 1
-    blocks = F.floor(F.col("weight") / BLOCK).cast("int") + 1
+    blocks = F.floor("weight").cast("int") + 1
     own = F.pmod(F.xxhash64("name"), blocks).cast("int")
     dealt = (
         members.join(weights, "cluster")
@@ -233,7 +285,6 @@ def _linked(docs: DataFrame, id_col: str, text_col: str, width: int, percent: in
         .withColumn("group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(groups))).otherwise(F.col("cluster")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    keyed = texts.select("text", F.xxhash64("doc_id", "text_hash").alias("key"))
     fetched = _fetched(keyed, members.select(F.xxhash64("at.doc_id", "at.text_hash").alias("key"))).join(dealt, "key").drop("key")
     compared = stored(
         fetched.groupBy("group", F.col("blocks") == 1, "low", "high").applyInPandas(_compare(width, percent), "name long, root long, links long"), "compared"

@@ -4,7 +4,7 @@ Each round points the larger neighbours of every node at its least neighbour,
 then the smaller ones, so chains fold up and a chain of any length ends in a
 number of rounds that grows with its logarithm. Neighbours are reduced to their
 minimum before they move, so a hub costs one row a task; the join that follows
-is an ordinary one, which adaptive execution splits at hubs. Every round is
+is a merge, which adaptive execution splits at hubs. Every round is
 written to the shared folder, which cuts the lineage.
 """
 
@@ -19,7 +19,8 @@ from brickyard.runtime import run_dir
 def _least(edges: DataFrame) -> DataFrame:
     """``edges`` with the least neighbour ``least`` of each ``a``."""
     lows = edges.groupBy("a").agg(F.min("b").alias("least"))
-    return edges.join(lows, "a")
+    # Merged, not broadcast: the driver would hold the minima of every round.
+    return edges.join(lows.hint("merge"), "a")
 
 
 def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:

@@ -131,6 +131,24 @@ def test_similar_sets_share_a_signature_whatever_their_sizes(small, large, perce
             assert np.intersect1d(*[jaccard_join.signatures(np.sort(s), percent, factor) for s in (items[:small], items)]).size
 
 
+@pytest.mark.parametrize(("small", "large", "percent"), [(9, 10, 90), (41, 45, 90), (80, 100, 80), (11, 18, 60), (2, 5, 40)])
+def test_similar_sets_show_enough_of_the_same_shingles(small, large, percent):
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        items = rng.integers(0, 1 << 63, large).astype(np.uint64)
+        (few, needs), (many, asks) = (jaccard_join.shown(np.sort(s), percent) for s in (items[:small], items))
+        assert len(np.intersect1d(few, many)) >= max(needs, asks) > 0
+
+
+def test_only_texts_that_may_have_a_similar_one_are_signed(spark, monkeypatch):
+    fetched, wanted = jaccard_join._fetched, []
+    monkeypatch.setattr(jaccard_join, "_fetched", lambda texts, keys: wanted.append(keys.count()) or fetched(texts, keys))
+    rows = [(i, " ".join(f"w{i}-{j}" for j in range(60))) for i in range(50)]
+    rows.append((50, rows[0][1] + " end"))
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "id long, text string"), "id", "text", 3, 90).collect()
+    assert wanted == [2, 2] and sorted(r.doc_id for r in got if r.n_links) == [0, 50]
+
+
 def test_corpus_loses_copies_with_passages_added(spark):
     import corpus_pipeline
 
