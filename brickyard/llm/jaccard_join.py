@@ -39,6 +39,8 @@ BAND = 1.5
 SECTIONS = 3
 # Shingles in one block of a large cluster, and in one group of small clusters.
 BLOCK = 1 << 18
+# Sets in one block of a large cluster; a comparison holds a square of twice as many.
+MEMBERS = 1024
 COLUMNS = 4096
 REMEMBERED_WORDS = 300_000
 # Bits of the map that tells which texts to fetch: 4 MB at any number of texts.
@@ -274,7 +276,7 @@ def _linked(docs: DataFrame, id_col: str, text_col: str, width: int, percent: in
     clusters = linked_components(shared, "name", "first").withColumnRenamed("component", "cluster")
 
     members = stored(named.join(clusters.withColumnRenamed("item", "name"), "name"), "members")
-    weights = members.groupBy("cluster").agg((F.sum("size") / BLOCK).alias("weight"))
+    weights = members.groupBy("cluster").agg(F.greatest(F.sum("size") / BLOCK, F.count("*") / MEMBERS).alias("weight"))
     groups = (members.agg(F.sum("size")).first()[0] or 0) // BLOCK + 1
     blocks = F.floor("weight").cast("int") + 1
     own = F.pmod(F.xxhash64("name"), blocks).cast("int")

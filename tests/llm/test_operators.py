@@ -149,6 +149,21 @@ def test_only_texts_that_may_have_a_similar_one_are_signed(spark, monkeypatch):
     assert wanted == [2, 2] and sorted(r.doc_id for r in got if r.n_links) == [0, 50]
 
 
+def test_many_short_sets_are_compared_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MEMBERS", 20)
+    rows = [(i, " ".join(f"w{j}" for j in range(40)) + f" end{i}") for i in range(60)]
+    groups, compare = [], jaccard_join.linked_components
+
+    def components(links, left, right):
+        groups.append(links.count())
+        return compare(links, left, right)
+
+    monkeypatch.setattr(jaccard_join, "linked_components", components)
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "id long, text string"), "id", "text", 3, 90).collect()
+    assert {r.component_id for r in got} == {0} and {r.n_links for r in got} == {59}
+    assert groups[1] > 60  # each set is compared once for each block
+
+
 def test_corpus_loses_copies_with_passages_added(spark):
     import corpus_pipeline
 
