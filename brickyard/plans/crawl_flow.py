@@ -52,7 +52,7 @@ def pages_to_extract_again(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Per URL the newest page of all crawls counts, if it has a details fragment.
     """
-    parsed = detail_pages(spark, sf_dir).withColumn("has_details", detail_sections(F.col("html"))["has_details"])
+    parsed = detail_pages(spark, sf_dir).withColumn("has_details", detail_sections(F.col("html"), fields=["has_details"])["has_details"])
     newest = newest_pages(parsed).where("has_details")
     calls = with_reply(deciding_calls(model_calls(spark, sf_dir))).withColumnRenamed("page_fetched_at", "fetched_at")
     status = F.col("decided.status")

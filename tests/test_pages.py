@@ -1,6 +1,8 @@
+import gc
+
 from pyspark.sql import functions as F
 
-from brickyard.functions.html import parse
+from brickyard.functions.html import Element, parse
 from brickyard.operators import pages as P
 
 
@@ -104,3 +106,21 @@ def test_current_page_pick_breaks_ties_on_html(spark):
         (2, "u"): (t1, "<c>"),
         (2, "w"): (t1, "<d>"),
     }
+
+
+def test_a_page_tree_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        parse("<div><p>a<b>c</b></p><img></div>")
+        assert not any(isinstance(o, Element) for o in gc.get_objects())
+    finally:
+        gc.enable()
+
+
+def test_only_named_landmarks_leave_the_parser(spark):
+    page = '<div data-testid="listing-details-page"><section aria-labelledby="listing-gallery-heading"></section></div>'
+    pages = spark.createDataFrame([(page,), (None,)] * 100, "html string").coalesce(1)
+    found = pages.select(P.detail_sections(F.col("html"), fields=["has_gallery", "has_details"]).alias("d"))
+    assert found.schema["d"].dataType.fieldNames() == ["has_gallery", "has_details"]
+    assert [tuple(r.d) for r in found.collect()] == [(True, False), (None, None)] * 100
