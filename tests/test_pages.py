@@ -1,5 +1,6 @@
 import gc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from brickyard.functions.html import Element, parse
@@ -124,3 +125,11 @@ def test_only_named_landmarks_leave_the_parser(spark):
     found = pages.select(P.detail_sections(F.col("html"), fields=["has_gallery", "has_details"]).alias("d"))
     assert found.schema["d"].dataType.fieldNames() == ["has_gallery", "has_details"]
     assert [tuple(r.d) for r in found.collect()] == [(True, False), (None, None)] * 100
+
+
+def test_results_leave_the_parser_before_the_batch_is_read():
+    read = []
+    parts = P.in_slices([pa.array(["<p>", None] * 500), pa.array([], pa.string())], lambda page: read.append(page) or page, pa.string())
+    assert next(parts).to_pylist() == ["<p>", None] * (P.SLICE_PAGES // 2)
+    assert len(read) == P.SLICE_PAGES
+    assert sum(map(len, parts)) == 1000 - P.SLICE_PAGES
