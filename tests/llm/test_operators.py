@@ -6,14 +6,17 @@ import re
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brickyard.llm import byte_pairs, contamination, fingerprints, jaccard_join, language_model, page_text, quality, repeats, sharding, token_counts
 from brickyard.llm.vocabulary import read_vocabulary
+from brickyard.runtime import shared_dir
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -283,6 +286,20 @@ def test_language_model_counts_and_beats_plain_counts(docs, texts, empty):
     assert language_model.score_texts(docs, "text", nothing).count() == docs.count()
 
 
+def test_language_model_keeps_only_the_last_sweeps_on_disk(spark):
+    runs = Path(shared_dir(spark).removeprefix("file:")) / "brickyard/language-model"
+    before = set(runs.glob("*"))
+    language_model.train(spark.createDataFrame([("a b a b",), (None,)], "text string"), "text", F.lit(True))
+    (run,) = set(runs.glob("*")) - before
+    assert len(list(run.glob("pairs-*"))) == 2 < language_model.BURN_IN + language_model.SWEEPS
+
+
+def test_pairs_have_one_name_in_python_and_in_spark(spark):
+    pairs = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 500))
+    named = spark.createDataFrame(pd.DataFrame({"context": pairs[0], "word": pairs[1]})).select(language_model._pair_name(F.col("context"), F.col("word")).alias("pair"))
+    assert [r.pair for r in named.collect()] == language_model.pair_names(*pairs).tolist()
+
+
 def test_language_model_learns_what_follows_each_word(spark):
     rng = random.Random(3)
     # Made-up words that end alike; each decides the next.
