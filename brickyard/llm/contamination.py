@@ -19,6 +19,8 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,45 +149,39 @@ def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def with_matches(docs: DataFrame, text_col: str, benchmark: DataFrame, item_col: str, item_text_col: str, window: int = WINDOW) -> DataFrame:
-    """``docs`` with a struct column ``matches``: ``n_words``, hit runs of words ``spans``, and ``items`` found, in order.
-
-    The benchmark is matched in blocks of :data:`BLOCK_BYTES`, so that an
-    automaton's size is bounded whatever the benchmark's.
-    """
-    spark = docs.sparkSession
+def _automata(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> list[Broadcast[ItemAutomaton]]:
+    """One automaton for each block of :data:`BLOCK_BYTES` of the benchmark, so that its size is bounded whatever the benchmark's."""
+    spark = benchmark.sparkSession
     ship_package(spark)
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // BLOCK_BYTES + 1
-    passes = []
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    shared = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        automaton = ItemAutomaton(((r.item, r.text) for r in part.collect()), window)
-        passes.append(_matcher(spark.sparkContext.broadcast(automaton))(F.col(text_col)))
-    return docs.withColumn("matches", passes[0] if blocks == 1 else F.pandas_udf(_merge_passes, MATCHES)(*passes))
+        shared.append(spark.sparkContext.broadcast(ItemAutomaton(((r.item, r.text) for r in part.collect()), window)))
+    return shared
+
+
+def _match_all(automata: list[ItemAutomaton], text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
+    """What all automata find in a text, as one result."""
+    passes = [automaton.match(text) for automaton in automata]
+    return passes[0][0], joined(s for _, spans, _ in passes for s in spans), {i for *_, found in passes for i in found}
 
 
 MATCHES = "n_words long, spans array<struct<first: int, end: int>>, items array<string>"
 
 
-def _matcher(shared):
+def with_matches(docs: DataFrame, text_col: str, benchmark: DataFrame, item_col: str, item_text_col: str, window: int = WINDOW) -> DataFrame:
+    """``docs`` with a struct column ``matches``: ``n_words``, hit runs of words ``spans``, and ``items`` found, in order."""
+    shared = _automata(benchmark, item_col, item_text_col, window)
+
     @F.pandas_udf(MATCHES)
     def matches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = shared.value
+        automata = [s.value for s in shared]
         for batch in texts:
-            yield _frame(automaton.match(text) for text in batch)
+            yield _frame(_match_all(automata, text) for text in batch)
 
-    return matches
-
-
-def _merge_passes(*passes: pd.DataFrame) -> pd.DataFrame:
-    """What several automata found in the same texts, as one result."""
-    rows = zip(*(zip(p["n_words"], p["spans"], p["items"]) for p in passes))
-    return _frame(
-        (same[0][0], joined((s["first"], s["end"]) for _, spans, _ in same for s in spans), {i for *_, items in same for i in items})
-        for same in rows
-    )
+    return docs.withColumn("matches", matches(F.col(text_col)))
 
 
 def _frame(rows: Iterable[tuple[int, list, set[str]]]) -> pd.DataFrame:
@@ -193,37 +189,40 @@ def _frame(rows: Iterable[tuple[int, list, set[str]]]) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n_words", "spans", "items"])
 
 
-def cut_words(text: str | None, runs) -> str | None:
+def cut_words(text: str | None, runs: list[tuple[int, int]]) -> str | None:
     """A text without the given runs of words; what stands between two runs stays."""
-    if text is None or len(runs) == 0:
+    if text is None or not runs:
         return text
     raw, kept, start = text.encode(), [], 0
     words = [m.span() for m in WORD.finditer(normalised(text))]
-    for run in runs:
-        kept.append(raw[start : words[run["first"]][0]])
-        start = words[run["end"] - 1][1]
+    for first, end in runs:
+        kept.append(raw[start : words[first][0]])
+        start = words[end - 1][1]
     return b"".join([*kept, raw[start:]]).decode()
 
 
-def without_words(text: Column, spans: Column) -> Column:
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(t, r) for t, r in zip(texts, runs)], dtype=object)
-
-    return cut(text, spans)
-
-
 def n_hit(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
 
 
 def decontaminated(docs: DataFrame, text_col: str, benchmark: DataFrame, item_col: str, item_text_col: str, window: int = WINDOW, most_covered: float = 0.5) -> DataFrame:
-    """``docs`` with matched spans cut from their texts, without the documents that matches cover beyond ``most_covered``."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    found = with_matches(rows, "text", benchmark, item_col, item_text_col, window)
-    kept = found.where(n_hit(F.col("matches.spans")) <= most_covered * F.col("matches.n_words"))
-    clean = kept.select("row", without_words(F.col("text"), F.col("matches.spans")).alias("text"))
-    return clean.select(*[(F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    """``docs`` with matched spans cut from their texts, without the documents that matches cover beyond ``most_covered``.
+
+    Each text is matched and cut in one step, so a task needs a single Python worker.
+    """
+    shared, at = _automata(benchmark, item_col, item_text_col, window), docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automata = [s.value for s in shared]
+        for batch in batches:
+            texts, stays = [], []
+            for text in batch.column(at):
+                n_words, spans, _ = _match_all(automata, text.as_py())
+                stays.append(sum(end - first for first, end in spans) <= most_covered * n_words)
+                texts.append(cut_words(text.as_py(), spans) if stays[-1] else None)
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).filter(pa.array(stays, pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

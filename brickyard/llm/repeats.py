@@ -239,11 +239,12 @@ def _answers(asked: DataFrame) -> DataFrame:
     return answered.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "size", "again", "lead")).alias("answers"))
 
 
-def cut_repeats(docs: DataFrame, text_col: str) -> DataFrame:
+def cut_repeats(docs: DataFrame, text_col: str, whole_characters: bool = False) -> DataFrame:
     """Take every byte out of the texts that a repeated string of :data:`LENGTH` bytes covers.
 
     Returns ``row`` (the input row), ``kept`` (the remaining bytes), ``n_bytes``,
-    ``n_removed`` and ``n_spans`` (runs of removed bytes).
+    ``n_removed`` and ``n_spans`` (runs of removed bytes). With ``whole_characters``,
+    ``kept`` also lacks what is left of characters cut in part.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
     ship_package(spark)
@@ -267,7 +268,7 @@ def cut_repeats(docs: DataFrame, text_col: str) -> DataFrame:
         return pa.table(_asked(chunk["chunk"][0].as_py(), parse.strings[still | entered], entered[still | entered], buckets))
 
     def cut(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_cut(_rows(chunk["packed"][0].as_py()), text_col, _of_round(known, 1), _of_round(known, 2))])
+        return pa.Table.from_batches([_cut(_rows(chunk["packed"][0].as_py()), text_col, _of_round(known, 1), _of_round(known, 2), whole_characters)])
 
     def with_answers(answers: DataFrame):
         """Each chunk by itself with its answers, so that a task holds one chunk at a time."""
@@ -284,7 +285,7 @@ def _of_round(known: pa.Table, number: int) -> list[dict] | None:
     return next((row["answers"] for row in known.to_pylist() if row["round"] == number), None)
 
 
-def _cut(rows: pa.RecordBatch, text_col: str, answers, more) -> pa.RecordBatch:
+def _cut(rows: pa.RecordBatch, text_col: str, answers, more, whole_characters: bool) -> pa.RecordBatch:
     texts = Texts(rows.column(text_col))
     parse = texts.parse()
     repeated, still, entered = parse.settle(Known(parse.asked, answers))
@@ -300,6 +301,8 @@ def _cut(rows: pa.RecordBatch, text_col: str, answers, more) -> pa.RecordBatch:
 
     removed, offsets = np.diff(by_text(gone)), by_text(~gone)
     kept = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(texts.data[~gone])])
+    if whole_characters:
+        kept = pa.array([v.as_py().decode("utf-8", "ignore").encode() for v in kept], pa.binary())
     return pa.RecordBatch.from_pydict({
         "row": pa.StructArray.from_arrays(rows.columns, fields=list(rows.schema)),
         "kept": kept,
@@ -311,16 +314,8 @@ def _cut(rows: pa.RecordBatch, text_col: str, answers, more) -> pa.RecordBatch:
 
 def without_repeats(docs: DataFrame, text_col: str) -> DataFrame:
     """``docs`` with repeated strings cut from the texts; a character cut in part goes whole. Null texts stay null."""
-    text = F.when(F.col("row")[text_col].isNull(), F.lit(None)).otherwise(_whole_characters(F.col("kept")))
-    return cut_repeats(docs, text_col).select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
-
-
-def _whole_characters(raw):
-    @F.arrow_udf("string")
-    def decoded(values: pa.Array) -> pa.Array:
-        return pa.array([v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
-
-    return decoded(raw)
+    text = F.when(F.col("row")[text_col].isNotNull(), F.col("kept").cast("string"))
+    return cut_repeats(docs, text_col, whole_characters=True).select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,6 +32,13 @@ def made_up_texts() -> list[str | None]:
     return texts
 
 
+def python_steps(frame, capsys) -> list[str]:
+    """The steps of a plan that each need a Python worker; where they follow one another, a task holds several at once."""
+    capsys.readouterr()
+    frame.explain()
+    return re.findall(r"\w*(?:EvalPython|InArrow|InPandas)\b", capsys.readouterr().out)
+
+
 @pytest.fixture(scope="module")
 def texts():
     return made_up_texts()
@@ -88,7 +95,7 @@ def test_token_counts_equal_greedy_longest_match(docs, texts, empty):
     assert token_counts.with_token_counts(empty, "text", tokens).count() == 0
 
 
-def test_repeats_equal_a_count_of_all_strings(docs, texts, empty):
+def test_repeats_equal_a_count_of_all_strings(docs, texts, empty, capsys):
     rows = [(t or "").encode() for t in [*texts, texts[0]]]
     seen = Counter(b[i : i + 200] for b in rows for i in range(len(b) - 199))
     want = {}
@@ -102,6 +109,7 @@ def test_repeats_equal_a_count_of_all_strings(docs, texts, empty):
     cut = repeats.without_repeats(docs, "text")
     assert cut.columns == docs.columns and cut.where("text is null").count() == 1
     assert repeats.without_repeats(empty, "text").count() == 0
+    assert python_steps(cut, capsys) == ["FlatMapCoGroupsInArrow"]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (2, 50)])
@@ -234,7 +242,7 @@ def test_next_document_wraps_around(spark, texts):
 
 
 @pytest.mark.parametrize("block", [8 << 20, 300])
-def test_contamination_equals_a_search_for_every_window(spark, docs, texts, empty, monkeypatch, block):
+def test_contamination_equals_a_search_for_every_window(spark, docs, texts, empty, monkeypatch, capsys, block):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", block)
     items = [(1, texts[3][:200]), *[(2, re.sub("[a-z]", lambda m: m[0].upper(), texts[5]))] * 2, (3, "one two"), (4, None), (None, "!?"), (5, " ".join(texts[75].split()[50:75]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -250,6 +258,7 @@ def test_contamination_equals_a_search_for_every_window(spark, docs, texts, empt
         assert {k for s in row.matches.spans for k in range(s["first"], s["end"])} == {k for _, k in hits}
         assert row.matches.items == sorted({i for i, _ in hits})
     clean = contamination.decontaminated(docs, "text", benchmark, "item_id", "text")
+    assert python_steps(clean, capsys) == ["MapInArrow"]
     assert clean.columns == docs.columns and clean.where("chunk = 5").count() == 0
     assert contamination.with_matches(docs, "text", benchmark.limit(0), "item_id", "text").where("size(matches.spans) > 0").count() == 0
 
